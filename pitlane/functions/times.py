@@ -16,20 +16,13 @@ def clock_seconds(c) -> Column:
     """Seconds from a race clock.
 
     Two colons read as ``H:M:S``, one as ``M:S``, none as a plain number; a decimal
-    comma counts as a point. Each part is a signed decimal numeral, so ``-1:59.999`` is
-    -0.001 and minutes above 59 are fine. Zero, junk and other colon counts are null.
+    comma counts as a point. Each part is a signed decimal numeral folded as
+    ``(H * 60 + M) * 60 + S``, so ``-1:59.999`` is -0.001 and minutes above 59 are fine.
+    Zero, junk and other colon counts are null.
     """
     text = F.regexp_replace(_col(c), ",", ".")
-    parts = F.split(text, ":")
-    n = F.size(parts)
-    ok = text.rlike(_CLOCK)
-    p = [F.get(parts, i).try_cast("double") for i in range(3)]
-    value = (
-        F.when(n == 1, p[0])
-        .when(n == 2, p[0] * 60 + p[1])
-        .when(n == 3, p[0] * 3600 + p[1] * 60 + p[2])
-    )
-    return F.when(ok, F.nullif(value, F.lit(0.0)))
+    value = F.aggregate(F.split(text, ":"), F.lit(0.0), lambda acc, p: acc * 60 + p.try_cast("double"))
+    return F.when(text.rlike(_CLOCK), F.nullif(value, F.lit(0.0)))
 
 
 def sector_seconds(c) -> Column:

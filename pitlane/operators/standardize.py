@@ -67,7 +67,17 @@ def _by_race(raw: DataFrame) -> DataFrame:
 def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
     """Current lap rows with every field parsed and sector units repaired, before any
     row is dropped. Keeps the cleaned raw text (``raw_*``) and ``source_file``."""
-    cur = current_delivery(_by_race(lap_rows), K + ["source_file"], _LAP_RAW)
+    return parse_lap_rows(current_delivery(_by_race(lap_rows), K + ["source_file"], _LAP_RAW))
+
+
+def parse_lap_rows(cur: DataFrame, sector_clock: list[F.Column] | None = None) -> DataFrame:
+    """Parse current raw lap rows (columns as in the loaded ``lap_rows`` table).
+
+    ``sector_clock`` holds one boolean column per sector: true where the file gave that
+    sector in clock form (``S1``), which is read by the clock rule (zero is null); otherwise a
+    sector is a plain number whose first comma is a decimal point (zero is kept). Units
+    are then repaired per file and sector from the median of the parsed values.
+    """
     cleaned = cur.select(
         *K,
         "source_file",
@@ -80,16 +90,23 @@ def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
         clean_cell("s2_seconds").alias("raw_s2"),
         clean_cell("s3_seconds").alias("raw_s3"),
         clean_cell("driver_name").alias("original_name"),
+        *[
+            (sector_clock[i] if sector_clock is not None else F.lit(False)).alias(f"_s{i + 1}_clock")
+            for i in range(3)
+        ],
     )
+
+    def sector(i: int) -> F.Column:
+        raw = F.col(f"raw_s{i}")
+        return F.when(F.col(f"_s{i}_clock"), clock_seconds(raw)).otherwise(sector_seconds(raw))
+
     parsed = cleaned.select(
         "*",
         whole_numeral("raw_number").alias("number"),
         whole_numeral("raw_lap_number").alias("lap_number"),
         clock_seconds("raw_elapsed").alias("elapsed_seconds"),
         F.coalesce(clock_seconds("raw_pit_time"), F.lit(0.0)).alias("pit_time"),
-        sector_seconds("raw_s1").alias("raw_s1_value"),
-        sector_seconds("raw_s2").alias("raw_s2_value"),
-        sector_seconds("raw_s3").alias("raw_s3_value"),
+        *[sector(i).alias(f"raw_s{i}_value") for i in (1, 2, 3)],
     )
     per_file = Window.partitionBy(*K, "source_file")
     for i in (1, 2, 3):
@@ -104,16 +121,20 @@ def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
     return parsed
 
 
-def standardize_laps(lap_rows: DataFrame) -> DataFrame:
-    """Canonical laps: latest delivery, parsed, units repaired, rows lacking a car
-    number, lap number or readable elapsed clock dropped. Car and lap pairs may repeat."""
-    parsed = parsed_lap_rows(lap_rows)
+def usable_laps(parsed: DataFrame) -> DataFrame:
+    """Drop rows lacking a car number, lap number or readable elapsed clock."""
     usable = parsed.filter(
         F.col("number").isNotNull() & F.col("lap_number").isNotNull() & F.col("elapsed_seconds").isNotNull()
     )
     return usable.select(*LAP_COLUMNS)
 
 
+def standardize_laps(lap_rows: DataFrame) -> DataFrame:
+    """Canonical laps: latest delivery, parsed, units repaired, rows lacking a car
+    number, lap number or readable elapsed clock dropped. Car and lap pairs may repeat."""
+    return usable_laps(parsed_lap_rows(lap_rows))
+
+
 def lap_quarantine(lap_rows: DataFrame) -> DataFrame:
     """Lap rows that standardization drops, with the first failing field and its text."""
     parsed = parsed_lap_rows(lap_rows)
@@ -175,7 +196,11 @@ def _result_name(number: str = "number") -> F.Column:
 def parsed_result_rows(session_results: DataFrame) -> DataFrame:
     """Current result rows parsed, with ``keep`` marking the one best-placed row per
     race, session and car; rows without a car number have a null ``keep``."""
-    cur = current_delivery(_by_race(session_results), K + ["source_file"], _RESULT_RAW)
+    return parse_result_rows(current_delivery(_by_race(session_results), K + ["source_file"], _RESULT_RAW))
+
+
+def parse_result_rows(cur: DataFrame) -> DataFrame:
+    """Parse current raw result rows (columns as in the loaded ``session_results``)."""
     cleaned = cur.select(
         *K,
         "session",
@@ -203,7 +228,11 @@ def parsed_result_rows(session_results: DataFrame) -> DataFrame:
 
 def standardize_results(session_results: DataFrame) -> DataFrame:
     """Canonical results: one best-placed row per race, session and car."""
-    return parsed_result_rows(session_results).filter(F.col("keep")).select(*RESULT_COLUMNS)
+    return kept_results(parsed_result_rows(session_results))
+
+
+def kept_results(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("keep")).select(*RESULT_COLUMNS)
 
 
 def results_quarantine(session_results: DataFrame) -> DataFrame:
@@ -233,6 +262,11 @@ def standardize_weather(weather_readings: DataFrame) -> DataFrame:
     once = weather_readings.select(
         *K, "source_file", "src_row", "time_utc_str", "air_temp", "track_temp"
     ).dropDuplicates(K + ["source_file", "src_row"])
+    return parse_weather_rows(once)
+
+
+def parse_weather_rows(once: DataFrame) -> DataFrame:
+    """Parse raw weather rows (columns as in the loaded ``weather_readings``)."""
     return once.select(
         *K,
         weather_timestamp(clean_cell("time_utc_str")).alias("time"),
@@ -245,6 +279,11 @@ def standardize_weather(weather_readings: DataFrame) -> DataFrame:
 def standardize_standings(championship_points: DataFrame) -> DataFrame:
     """Canonical standings from each season's current driver and team files; no row filtered."""
     cur = current_delivery(championship_points, ["season", "kind", "source_file"], ["participant", "points"])
+    return parse_standings_rows(cur)
+
+
+def parse_standings_rows(cur: DataFrame) -> DataFrame:
+    """Parse raw championship rows (columns as in the loaded ``championship_points``)."""
     return cur.select(
         "season",
         "kind",
