@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 # A plain decimal numeral: optional sign, digits with an optional fraction, or a bare fraction.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
 _ANY_SPACE = r"(?U)\s+"
+# Unicode white space (the White_Space property): tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -22,7 +29,7 @@ def _col(c) -> Column:
 
 def clean_cell(c) -> Column:
     """Remove every double quote, trim white space at both ends, and map empty text to null."""
-    stripped = F.regexp_replace(F.regexp_replace(_col(c), '"', ""), _EDGE_SPACE, "")
+    stripped = F.btrim(F.translate(_col(c), '"', ""), F.lit(WHITE_SPACE))
     return F.nullif(stripped, F.lit(""))
 
 

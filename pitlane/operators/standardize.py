@@ -48,13 +48,25 @@ def current_delivery(raw: DataFrame, file_keys: list[str], columns: list[str]) -
     """Rows of each file's latest delivery, each line once, projected to ``columns``.
 
     ``file_keys`` identify a file (they end in ``source_file``). Rows equal in
-    ``loaded_at``, ``source_file`` and ``src_row`` are copies, so after keeping the latest
-    ``loaded_at`` a plain ``distinct`` (a hash aggregation) leaves one row per line.
+    ``loaded_at``, ``source_file`` and ``src_row`` are copies. One window over the file,
+    ordered by line and then newest delivery first, gives both the file's latest
+    delivery time and the previous row, so older deliveries and repeated copies are
+    dropped with a single sort.
     """
-    latest = F.max("loaded_at").over(Window.partitionBy(*file_keys))
-    cur = raw.withColumn("_latest", latest).filter(F.col("loaded_at") == F.col("_latest"))
     keep = list(dict.fromkeys(file_keys + ["src_row"] + columns))
-    return cur.select(*keep).distinct()
+    w = Window.partitionBy(*file_keys).orderBy(F.col("src_row"), F.col("loaded_at").desc())
+    whole_file = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = raw.select(
+        *keep,
+        "loaded_at",
+        F.max("loaded_at").over(whole_file).alias("_latest"),
+        F.lag("src_row", 1).over(w).alias("_prev_row"),
+        F.lag("loaded_at", 1).over(w).alias("_prev_at"),
+    )
+    first_copy = F.col("_prev_row").isNull() | (F.col("_prev_row") != F.col("src_row")) | (
+        F.col("_prev_at") != F.col("loaded_at")
+    )
+    return marked.filter((F.col("loaded_at") == F.col("_latest")) & first_copy).select(*keep)
 
 
 def _by_race(raw: DataFrame) -> DataFrame:

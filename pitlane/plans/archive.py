@@ -1,12 +1,19 @@
 """Lazy, shared plan fragments over one archive folder.
 
 A ``RaceArchive`` reads each raw table once and builds each canonical table and report
-at most once, so a job that needs several reports shares their common inputs (Spark
-then reuses identical exchanges inside one plan).
+at most once, so a job that needs several reports shares their common inputs.
+
+The canonical tables (laps, results, weather, standings) and the two lap tables most
+reports start from (lap positions and clean laps) are materialized once per session
+and archive folder with a reliable checkpoint in the session's checkpoint folder: every
+later report reads them instead of re-parsing the raw text, lineage is cut, and a lost
+executor costs a re-read rather than a recomputation from the raw rows. The checkpoint
+keeps the race-key partitioning, so per-race windows downstream need no new shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,35 +24,61 @@ from pitlane.operators import positions as POS
 from pitlane.operators import sectors as S
 from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
+from pitlane.session import work_dir
 from pitlane.sources.archive import read_table
 
+_MATERIALIZED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def materialized(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` checkpointed once per (session, archive folder, table name)."""
+    key = (spark.sparkContext.applicationId, root, name)
+    if key not in _MATERIALIZED:
+        work_dir(spark)
+        # persisted first so that writing the checkpoint does not compute the plan twice
+        staged = build().persist()
+        _MATERIALIZED[key] = staged.checkpoint(eager=True)
+        staged.unpersist()
+    return _MATERIALIZED[key]
+
+
+def forget_materialized(root: str | None = None) -> None:
+    """Drop the session's materialized tables (all, or those of one archive folder)."""
+    for key in [k for k in _MATERIALIZED if root is None or k[1] == root]:
+        del _MATERIALIZED[key]
+
 
 class RaceArchive:
     """Canonical tables and reports over the archive at ``root``."""
 
+    share = True
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def _shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return materialized(self.spark, self.root, name, build) if self.share else build()
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     # canonical tables
     @cached_property
     def laps(self) -> DataFrame:
-        return STD.standardize_laps(self.raw("lap_rows"))
+        return self._shared("laps", lambda: STD.standardize_laps(self.raw("lap_rows")))
 
     @cached_property
     def results(self) -> DataFrame:
-        return STD.standardize_results(self.raw("session_results"))
+        return self._shared("results", lambda: STD.standardize_results(self.raw("session_results")))
 
     @cached_property
     def weather(self) -> DataFrame:
-        return STD.standardize_weather(self.raw("weather_readings"))
+        return self._shared("weather", lambda: STD.standardize_weather(self.raw("weather_readings")))
 
     @cached_property
     def standings(self) -> DataFrame:
-        return STD.standardize_standings(self.raw("championship_points"))
+        return self._shared("standings", lambda: STD.standardize_standings(self.raw("championship_points")))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -67,7 +100,7 @@ class RaceArchive:
     # running order and laps
     @cached_property
     def positions(self) -> DataFrame:
-        return POS.lap_positions(self.laps, self.roster)
+        return self._shared("positions", lambda: POS.lap_positions(self.laps, self.roster))
 
     @cached_property
     def story(self) -> DataFrame:
@@ -75,7 +108,7 @@ class RaceArchive:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return L.clean_laps(self.positions)
+        return self._shared("clean", lambda: L.clean_laps(self.positions))
 
     @cached_property
     def consistency(self) -> DataFrame:

@@ -63,6 +63,8 @@ class _SelectedArchive(RaceArchive):
     """The archive restricted to a circuit and/or race number before any work, so the
     filter reaches the Parquet scan."""
 
+    share = False
+
     def __init__(self, spark: SparkSession, root: str, circuit: str | None, race_no: int | None):
         super().__init__(spark, root)
         self.circuit = circuit
