@@ -24,7 +24,15 @@ K = RACE_KEY
 
 
 def _write(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    """Write partitioned by ``by``; rows are first gathered by those keys so that each
+    partition folder is written by one task as one file instead of many small ones."""
+    (
+        df.repartition(*by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
 
 
 def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFrame:
