@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def _write(df: DataFrame, path: str, by: list[str]) -> None:
     )
 
 
+def _written_counts(spark: SparkSession, path: str, by: list[str]) -> DataFrame | None:
+    """Row counts per ``by`` of a written table; None when the table got no rows (an
+    empty write leaves no data files to read)."""
+    try:
+        return spark.read.parquet(path).groupBy(*by).agg(F.count("*").alias("rows"))
+    except AnalysisException:
+        return None
+
+
 def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build the canonical tables and quarantines from the loaded raw tables under ``out``.
 
@@ -54,9 +64,13 @@ def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFram
     for name, df in outputs.items():
         path = os.path.join(out, name)
         _write(df, path, ["season"])
-        counts = spark.read.parquet(path).groupBy("season").agg(F.count("*").alias("rows"))
+        counts = _written_counts(spark, path, ["season"])
+        if counts is None:
+            continue
         part = counts.select(F.lit(name).alias("table_name"), "season", "rows")
         manifest = part if manifest is None else manifest.unionByName(part)
+    if manifest is None:
+        return spark.createDataFrame([], "table_name string, season string, rows bigint")
     return manifest
 
 
@@ -105,9 +119,13 @@ def race_report_to(
     for name, df in tables.items():
         path = os.path.join(out, name)
         _write(df, path, K)
-        c = spark.read.parquet(path).groupBy(*K).agg(F.count("*").alias("rows"))
+        c = _written_counts(spark, path, K)
+        if c is None:
+            continue
         c = c.select(*K, F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
+    if counts is None:
+        return spark.createDataFrame([], "season string, circuit string, race_no bigint, table_name string, rows bigint")
     races = counts.select(*K).distinct()
     grid = races.select(*K, F.explode(F.array(*[F.lit(t) for t in REPORT_TABLES])).alias("table_name"))
     return grid.join(counts, [*K, "table_name"], "left").select(
