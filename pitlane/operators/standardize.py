@@ -47,26 +47,16 @@ MILLIS_ABOVE = 1000.0
 def current_delivery(raw: DataFrame, file_keys: list[str], columns: list[str]) -> DataFrame:
     """Rows of each file's latest delivery, each line once, projected to ``columns``.
 
-    ``file_keys`` identify a file (they end in ``source_file``). Rows equal in
-    ``loaded_at``, ``source_file`` and ``src_row`` are copies. One window over the file,
-    ordered by line and then newest delivery first, gives both the file's latest
-    delivery time and the previous row, so older deliveries and repeated copies are
-    dropped with a single sort.
+    ``file_keys`` identify a file (they end in ``source_file``). The latest delivery time
+    per file is a partial aggregation (one small row per file); a semi-join keeps the
+    rows of that delivery, and ``distinct`` removes repeated copies, combining them
+    map-side before any shuffle. A file delivered many times, or repeated many times,
+    therefore never lands whole in one task.
     """
     keep = list(dict.fromkeys(file_keys + ["src_row"] + columns))
-    w = Window.partitionBy(*file_keys).orderBy(F.col("src_row"), F.col("loaded_at").desc())
-    whole_file = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = raw.select(
-        *keep,
-        "loaded_at",
-        F.max("loaded_at").over(whole_file).alias("_latest"),
-        F.lag("src_row", 1).over(w).alias("_prev_row"),
-        F.lag("loaded_at", 1).over(w).alias("_prev_at"),
-    )
-    first_copy = F.col("_prev_row").isNull() | (F.col("_prev_row") != F.col("src_row")) | (
-        F.col("_prev_at") != F.col("loaded_at")
-    )
-    return marked.filter((F.col("loaded_at") == F.col("_latest")) & first_copy).select(*keep)
+    latest = raw.groupBy(*file_keys).agg(F.max("loaded_at").alias("loaded_at"))
+    current = raw.join(latest, file_keys + ["loaded_at"], "left_semi")
+    return current.select(*keep).distinct()
 
 
 def _by_race(raw: DataFrame) -> DataFrame:
@@ -79,7 +69,7 @@ def _by_race(raw: DataFrame) -> DataFrame:
 def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
     """Current lap rows with every field parsed and sector units repaired, before any
     row is dropped. Keeps the cleaned raw text (``raw_*``) and ``source_file``."""
-    return parse_lap_rows(current_delivery(_by_race(lap_rows), K + ["source_file"], _LAP_RAW))
+    return parse_lap_rows(_by_race(current_delivery(lap_rows, K + ["source_file"], _LAP_RAW)))
 
 
 def parse_lap_rows(cur: DataFrame, sector_clock: list[F.Column] | None = None) -> DataFrame:
@@ -208,7 +198,7 @@ def _result_name(number: str = "number") -> F.Column:
 def parsed_result_rows(session_results: DataFrame) -> DataFrame:
     """Current result rows parsed, with ``keep`` marking the one best-placed row per
     race, session and car; rows without a car number have a null ``keep``."""
-    return parse_result_rows(current_delivery(_by_race(session_results), K + ["source_file"], _RESULT_RAW))
+    return parse_result_rows(_by_race(current_delivery(session_results, K + ["source_file"], _RESULT_RAW)))
 
 
 def parse_result_rows(cur: DataFrame) -> DataFrame:
@@ -271,9 +261,8 @@ def standardize_weather(weather_readings: DataFrame) -> DataFrame:
 
     Weather rows are never superseded; a reading repeated in the raw table counts once.
     """
-    once = weather_readings.select(
-        *K, "source_file", "src_row", "time_utc_str", "air_temp", "track_temp"
-    ).dropDuplicates(K + ["source_file", "src_row"])
+    # a reading repeated in the raw table is an exact copy: distinct combines copies map-side
+    once = weather_readings.select(*K, "source_file", "src_row", "time_utc_str", "air_temp", "track_temp").distinct()
     return parse_weather_rows(once)
 
 
