@@ -6,6 +6,7 @@ from pitlane.sql import pace as P
 from pitlane.sql import positions as POS
 from pitlane.sql import sectors as S
 from pitlane.sql import standings as ST
+from pitlane.sql import summary as SUM
 from pitlane.sql import weather as W
 from pitlane.sql.timing_files import TIMING_FILE_CATALOG_SQL
 
@@ -59,6 +60,9 @@ ORACLE_SQL = {
     "championship_leaders": ST.CHAMPIONSHIP_LEADERS_SQL,
     "roster_standings_match": A.ROSTER_STANDINGS_MATCH_SQL,
     "season_driver_summary": A.SEASON_DRIVER_SUMMARY_SQL,
+    "driver_race_summary": SUM.DRIVER_RACE_SUMMARY_SQL,
+    "driver_career_view": SUM.DRIVER_RACE_SUMMARY_SQL,
+    "report_value_labels": SUM.REPORT_VALUE_LABELS_SQL,
     "race_driver_list": A.RACE_DRIVER_LIST_SQL,
     "driver_photo_match": A.DRIVER_PHOTO_MATCH_SQL,
     "circuit_lap_records": A.CIRCUIT_LAP_RECORDS_SQL,
