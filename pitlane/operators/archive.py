@@ -8,7 +8,7 @@ counts): a hot circuit is combined inside each task before any row is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane import RACE_KEY
@@ -81,10 +81,12 @@ def circuit_coverage(circuits: DataFrame, lap_rows: DataFrame, session_results:
 
 def _file_quality(raw: DataFrame, table_name: str, all_current: bool = False) -> DataFrame:
     cols = raw.columns
-    # exact copies: group on every column (nulls compare equal in grouping)
+    # exact copies: group on every column (nulls compare equal in grouping); copies are
+    # combined map-side, and each file's latest delivery is a partial aggregation too,
+    # so a file delivered or repeated many times is never gathered into one task
     distinct_rows = raw.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    latest = F.max("loaded_at").over(Window.partitionBy("source_file"))
-    marked = distinct_rows.withColumn("_old", F.col("loaded_at") < latest)
+    latest = raw.groupBy("source_file").agg(F.max("loaded_at").alias("_latest"))
+    marked = distinct_rows.join(latest, "source_file").withColumn("_old", F.col("loaded_at") < F.col("_latest"))
     per_file = marked.groupBy("source_file").agg(
         F.sum("_copies").alias("rows"),
         (F.sum("_copies") - F.count("*")).alias("repeats"),

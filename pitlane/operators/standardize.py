@@ -59,8 +59,15 @@ def current_delivery(raw: DataFrame, file_keys: list[str], columns: list[str]) -
     return current.select(*keep).distinct()
 
 
-def _by_race(raw: DataFrame) -> DataFrame:
-    return raw.repartition(*K)
+def _by_race(rows: DataFrame) -> DataFrame:
+    """Hash-distribute rows by race key into ``spark.sql.shuffle.partitions`` parts.
+
+    The explicit count keeps the partitioning intact through adaptive execution and
+    through checkpoints, so every later per-race, per-lap or per-car window (all keyed
+    by a superset of the race key) runs without another shuffle.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *K)
 
 
 # ---------------------------------------------------------------- laps

@@ -5,10 +5,12 @@ at most once, so a job that needs several reports shares their common inputs.
 
 The canonical tables (laps, results, weather, standings) and the two lap tables most
 reports start from (lap positions and clean laps) are materialized once per session
-and archive folder with a reliable checkpoint in the session's checkpoint folder: every
-later report reads them instead of re-parsing the raw text, lineage is cut, and a lost
-executor costs a re-read rather than a recomputation from the raw rows. The checkpoint
-keeps the race-key partitioning, so per-race windows downstream need no new shuffle.
+and archive folder (persisted in memory, spilling to disk): every later report reads
+them instead of re-parsing the raw text. Persisting keeps their race-key hash
+partitioning, so the per-race, per-lap and per-car windows of the reports run without
+another shuffle (a checkpoint would drop that partitioning under adaptive execution).
+Their lineage is one scan and one standardization, so a lost executor only recomputes
+its own partitions from the raw files.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import laps as L
@@ -24,28 +27,25 @@ from pitlane.operators import positions as POS
 from pitlane.operators import sectors as S
 from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
-from pitlane.session import work_dir
 from pitlane.sources.archive import read_table
 
 _MATERIALIZED: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def materialized(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` checkpointed once per (session, archive folder, table name)."""
+    """``build()`` persisted and computed once per (session, archive folder, table name)."""
     key = (spark.sparkContext.applicationId, root, name)
     if key not in _MATERIALIZED:
-        work_dir(spark)
-        # persisted first so that writing the checkpoint does not compute the plan twice
-        staged = build().persist()
-        _MATERIALIZED[key] = staged.checkpoint(eager=True)
-        staged.unpersist()
+        table = build().persist(StorageLevel.MEMORY_AND_DISK)
+        table.write.format("noop").mode("overwrite").save()
+        _MATERIALIZED[key] = table
     return _MATERIALIZED[key]
 
 
 def forget_materialized(root: str | None = None) -> None:
     """Drop the session's materialized tables (all, or those of one archive folder)."""
     for key in [k for k in _MATERIALIZED if root is None or k[1] == root]:
-        del _MATERIALIZED[key]
+        _MATERIALIZED.pop(key).unpersist()
 
 
 class RaceArchive:
