@@ -1,7 +1,7 @@
 """DuckDB statements for the archive-wide, quality and summary queries."""
 
 from pitlane.sql import clean, clock, sector, whole
-from pitlane.sql.laps import CLEAN_LAPS_SQL, CONSISTENCY_REPORT_SQL, RACE_ROSTER_SQL, STANDARDIZED_RESULTS_SQL
+from pitlane.sql.laps import CLEAN_LAPS_SQL, CONSISTENCY_REPORT_SQL, RACE_ROSTER_SQL
 from pitlane.sql.pace import BIGGEST_MOVERS_SQL
 from pitlane.sql.standings import STANDARDIZED_STANDINGS_SQL
 from pitlane.sql.weather import STANDARDIZED_WEATHER_SQL

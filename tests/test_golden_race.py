@@ -109,3 +109,25 @@ def test_files_read_like_loaded_rows(spark, golden):
     assert a == b
     status = {r["kind"]: r["status"] for r in ingest.ingest_status_report(spark, golden).collect()}
     assert status == {k: "ok" for k in status} and len(status) == 7
+
+
+def test_folder_of_files(spark, tmp_path):
+    """The golden race as a folder of CSV files reads like the delivered-files table."""
+    from pitlane.plans.ingest import load_timing_folder
+    from pitlane.sources.timing_files import read_timing_folder
+    from tests.golden import FILES
+
+    folder = tmp_path / "archive"
+    for rel, body in FILES.items():
+        target = folder / rel
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(body, encoding="utf-8")
+    files = read_timing_folder(spark, str(folder))
+    assert sorted(r["path"] for r in files.select("path").collect()) == sorted(FILES)
+    out = str(tmp_path / "tables")
+    status = {r["kind"]: r["status"] for r in load_timing_folder(spark, str(folder), out).collect()}
+    assert status == {k: "ok" for k in status} and len(status) == 7
+    laps = spark.read.parquet(out + "/laps")
+    assert laps.count() == 15
+    results = spark.read.parquet(out + "/results").filter("session = 'Race'")
+    assert sorted(r["driver_name"] for r in results.collect()) == ["Ada Stone", "Ben River", "Cy Vale", "Di Marsh"]
