@@ -46,7 +46,7 @@ def decimal_numeral(c) -> Column:
 def whole_numeral(c) -> Column:
     """A numeral whose value is whole as a bigint (``007`` and ``7.0`` give 7); else null."""
     v = decimal_numeral(c)
-    return F.when(v == F.floor(v), v.try_cast("bigint"))
+    return F.when(v == F.floor(v), v).try_cast("bigint")
 
 
 def _title_char(chars: Column, ch: Column, i: Column) -> Column:

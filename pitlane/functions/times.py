@@ -16,15 +16,15 @@ def clock_seconds(c) -> Column:
     """Seconds from a race clock.
 
     Two colons read as ``H:M:S``, one as ``M:S``, none as a plain number; a decimal
-    comma counts as a point. Each part is a signed decimal numeral, so ``-1:59.999`` is
-    -60 + 59.999 = -0.001 and minutes above 59 are fine. Zero, junk and other colon
-    counts are null.
+    comma counts as a point. Each part is a signed decimal numeral folded as
+    ``(H * 60 + M) * 60 + S``, so ``-1:59.999`` is -60 + 59.999 = -0.001 and minutes
+    above 59 are fine. Zero, junk and other colon counts are null.
+
+    The fold references the text once, so an expensive input expression (such as a
+    cleaned cell) is not evaluated once per part.
     """
     text = F.replace(_col(c), F.lit(","), F.lit("."))
-    parts = F.split(text, ":")
-    n = F.size(parts)
-    p = [F.coalesce(F.get(parts, i).try_cast("double"), F.lit(0.0)) for i in range(3)]
-    value = F.when(n == 1, p[0]).when(n == 2, p[0] * 60 + p[1]).otherwise(p[0] * 3600 + p[1] * 60 + p[2])
+    value = F.aggregate(F.split(text, ":"), F.lit(0.0), lambda acc, p: acc * 60 + p.try_cast("double"))
     return F.when(text.rlike(_CLOCK), F.nullif(value, F.lit(0.0)))
 
 
