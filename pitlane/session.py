@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "pitlane") -> SparkSession:
-    """A local session with the settings the jobs are tuned for (UTC, AQE, no UI)."""
+    """A local session with the settings the jobs are tuned for (UTC, AQE, no UI).
+
+    ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets a join on (race, car)
+    use two tables that are both hash-partitioned by race without re-shuffling them.
+    """
     parts = shuffle_partitions or cores
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -20,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
