@@ -189,3 +189,31 @@ def iterative_lap_outlier_trim(positions: DataFrame, z: float = 3.0) -> DataFram
         return res.assign(iterations=res["number"].map(passes).astype("int64"))
 
     return laps.groupBy(*K).applyInPandas(trim_race, schema=_TRIM_SCHEMA)
+
+
+def sector_consistency(clean: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per car and sector over its clean laps: lap count, best, median and interquartile
+    range of the sector time, showing where a driver loses time lap to lap.
+
+    Sector times come from the canonical laps of the same race and file line; laps
+    without a time in that sector do not count for it.
+    """
+    sectors = laps.select(*K, "src_row", "s1", "s2", "s3")
+    rows = clean.select(*K, "number", "driver_name", "src_row").join(sectors, [*K, "src_row"], "inner")
+    long = rows.select(
+        *K,
+        "number",
+        "driver_name",
+        F.inline(
+            F.array(*[F.struct(F.lit(i).cast("bigint").alias("sector"), F.col(f"s{i}").alias("sec_time")) for i in (1, 2, 3)])
+        ),
+    ).filter(F.col("sec_time").isNotNull())
+    per = long.groupBy(*K, "number", "driver_name", "sector").agg(
+        F.count("*").alias("laps"),
+        F.min("sec_time").alias("best"),
+        F.median("sec_time").alias("median"),
+        F.percentile("sec_time", [0.25, 0.75]).alias("_q"),
+    )
+    return per.select(
+        *K, "number", "driver_name", "sector", "laps", "best", "median", (F.col("_q")[1] - F.col("_q")[0]).alias("iqr")
+    )

@@ -88,3 +88,19 @@ def driver_photo_match(roster: DataFrame, photos: DataFrame) -> DataFrame:
     names = roster.select("driver_name").distinct().withColumn("_key", name_key("driver_name"))
     files = photos.groupBy(file_name_key("file_name").alias("_key")).agg(F.min("path").alias("photo_path"))
     return names.join(files, "_key", "left").select("driver_name", "photo_path")
+
+
+def driver_circuit_form(roster: DataFrame, movers: DataFrame) -> DataFrame:
+    """Each driver's record at each circuit over all seasons: seasons and races entered,
+    wins, podiums, best and average classified finish, and average places gained."""
+    entries = roster.join(movers.select(*CAR, "positions_gained"), CAR, "left")
+    pos = F.col("pos_num")
+    return entries.groupBy("circuit", "driver_name").agg(
+        F.count_distinct("season").alias("seasons"),
+        F.count("*").alias("races"),
+        F.count(F.when(pos == 1, 1)).alias("wins"),
+        F.count(F.when(pos.between(1, 3), 1)).alias("podiums"),
+        F.min(pos).alias("best_finish"),
+        F.avg(pos).alias("avg_finish"),
+        F.avg("positions_gained").alias("avg_gained"),
+    )

@@ -63,6 +63,8 @@ ORACLE_SQL = {
     "driver_race_summary": SUM.DRIVER_RACE_SUMMARY_SQL,
     "driver_career_view": SUM.DRIVER_RACE_SUMMARY_SQL,
     "report_value_labels": SUM.REPORT_VALUE_LABELS_SQL,
+    "sector_consistency": SUM.SECTOR_CONSISTENCY_SQL,
+    "driver_circuit_form": SUM.DRIVER_CIRCUIT_FORM_SQL,
     "race_driver_list": A.RACE_DRIVER_LIST_SQL,
     "driver_photo_match": A.DRIVER_PHOTO_MATCH_SQL,
     "circuit_lap_records": A.CIRCUIT_LAP_RECORDS_SQL,

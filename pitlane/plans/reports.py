@@ -298,3 +298,16 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     a = RaceArchive(spark, root)
     return AR.late_delivery_report(a.raw("lap_rows"), a.raw("session_results"), a.weather)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def sector_consistency(spark: SparkSession, root: str) -> DataFrame:
+    a = RaceArchive(spark, root)
+    return L.sector_consistency(a.clean, a.laps)
+
+
+def driver_circuit_form(spark: SparkSession, root: str) -> DataFrame:
+    a = RaceArchive(spark, root)
+    return SUM.driver_circuit_form(a.roster, a.movers)

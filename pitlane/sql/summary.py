@@ -1,6 +1,6 @@
 """DuckDB statements for the per-car summary and the chart value labels."""
 
-from pitlane.sql.laps import CONSISTENCY_REPORT_SQL, RACE_ROSTER_SQL
+from pitlane.sql.laps import CLEAN_LAPS_SQL, CONSISTENCY_REPORT_SQL, RACE_ROSTER_SQL, STANDARDIZED_LAPS_SQL
 from pitlane.sql.pace import BIGGEST_MOVERS_SQL, PACE_DEGRADATION_SQL
 from pitlane.sql.positions import RACE_STORY_SQL
 from pitlane.sql.sectors import LAP_EXECUTION_SQL, ULTIMATE_LAP_SQL
@@ -43,3 +43,24 @@ LEFT JOIN ({BIGGEST_MOVERS_SQL}) m USING (season, circuit, race_no, number)
 LEFT JOIN ({CONSISTENCY_REPORT_SQL}) c USING (season, circuit, race_no, number)
 LEFT JOIN u USING (season, circuit, race_no, number)
 """
+
+SECTOR_CONSISTENCY_SQL = f"""
+WITH c AS ({CLEAN_LAPS_SQL}), l AS ({STANDARDIZED_LAPS_SQL}),
+j AS (SELECT c.season, c.circuit, c.race_no, c.number, c.driver_name, l.s1, l.s2, l.s3
+      FROM c JOIN l USING (season, circuit, race_no, src_row)),
+v AS (SELECT season, circuit, race_no, number, driver_name, 1 AS sector, s1 AS t FROM j
+      UNION ALL SELECT season, circuit, race_no, number, driver_name, 2, s2 FROM j
+      UNION ALL SELECT season, circuit, race_no, number, driver_name, 3, s3 FROM j)
+SELECT season, circuit, race_no, number, driver_name, CAST(sector AS BIGINT) AS sector, count(*) AS laps, min(t) AS best,
+       quantile_cont(t, 0.5) AS median, quantile_cont(t, 0.75) - quantile_cont(t, 0.25) AS iqr
+FROM v WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+DRIVER_CIRCUIT_FORM_SQL = f"""
+WITH e AS (SELECT o.*, m.positions_gained FROM ({RACE_ROSTER_SQL}) o
+           LEFT JOIN ({BIGGEST_MOVERS_SQL}) m USING (season, circuit, race_no, number))
+SELECT circuit, driver_name, count(DISTINCT season) AS seasons, count(*) AS races,
+       count(*) FILTER (WHERE pos_num = 1) AS wins, count(*) FILTER (WHERE pos_num BETWEEN 1 AND 3) AS podiums,
+       min(pos_num) AS best_finish, avg(pos_num) AS avg_finish, avg(positions_gained) AS avg_gained
+FROM e GROUP BY circuit, driver_name
+"""
