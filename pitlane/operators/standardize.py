@@ -37,8 +37,8 @@ WEATHER_COLUMNS = K + ["time", "air_temp", "track_temp", "src_row"]
 STANDINGS_COLUMNS = ["season", "kind", "participant", "points", "src_row"]
 
 # Unit repair bounds: a sector column whose median is below 5 is in minutes, above 1000 in milliseconds.
-_LAP_RAW = ["number", "lap_number", "elapsed", "pit_time", "s1_seconds", "s2_seconds", "s3_seconds", "driver_name"]
-_RESULT_RAW = ["session", "position", "number", "driver_firstname", "driver_secondname", "driver_name", "fl_time"]
+LAP_RAW_COLUMNS = ["number", "lap_number", "elapsed", "pit_time", "s1_seconds", "s2_seconds", "s3_seconds", "driver_name"]
+RESULT_RAW_COLUMNS = ["session", "position", "number", "driver_firstname", "driver_secondname", "driver_name", "fl_time"]
 
 MINUTES_BELOW = 5.0
 MILLIS_ABOVE = 1000.0
@@ -59,7 +59,7 @@ def current_delivery(raw: DataFrame, file_keys: list[str], columns: list[str]) -
     return current.select(*keep).distinct()
 
 
-def _by_race(rows: DataFrame) -> DataFrame:
+def by_race(rows: DataFrame) -> DataFrame:
     """Hash-distribute rows by race key into ``spark.sql.shuffle.partitions`` parts.
 
     The explicit count keeps the partitioning intact through adaptive execution and
@@ -76,7 +76,7 @@ def _by_race(rows: DataFrame) -> DataFrame:
 def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
     """Current lap rows with every field parsed and sector units repaired, before any
     row is dropped. Keeps the cleaned raw text (``raw_*``) and ``source_file``."""
-    return parse_lap_rows(_by_race(current_delivery(lap_rows, K + ["source_file"], _LAP_RAW)))
+    return parse_lap_rows(by_race(current_delivery(lap_rows, K + ["source_file"], LAP_RAW_COLUMNS)))
 
 
 def parse_lap_rows(cur: DataFrame, sector_clock: list[F.Column] | None = None) -> DataFrame:
@@ -205,7 +205,7 @@ def _result_name(number: str = "number") -> F.Column:
 def parsed_result_rows(session_results: DataFrame) -> DataFrame:
     """Current result rows parsed, with ``keep`` marking the one best-placed row per
     race, session and car; rows without a car number have a null ``keep``."""
-    return parse_result_rows(_by_race(current_delivery(session_results, K + ["source_file"], _RESULT_RAW)))
+    return parse_result_rows(by_race(current_delivery(session_results, K + ["source_file"], RESULT_RAW_COLUMNS)))
 
 
 def parse_result_rows(cur: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ K = RACE_KEY
 
 def parse_lap_delivery(raw: DataFrame) -> DataFrame:
     """Canonical laps of current raw lap rows, keeping ``source_file``."""
-    parsed = STD.parse_lap_rows(raw.repartition(*K).select(*K, "source_file", "src_row", *STD._LAP_RAW).distinct())
+    once = raw.select(*K, "source_file", "src_row", *STD.LAP_RAW_COLUMNS).distinct()
+    parsed = STD.parse_lap_rows(STD.by_race(once))
     usable = parsed.filter(
         F.col("number").isNotNull() & F.col("lap_number").isNotNull() & F.col("elapsed_seconds").isNotNull()
     )
@@ -29,8 +30,8 @@ def parse_lap_delivery(raw: DataFrame) -> DataFrame:
 
 def parse_result_delivery(raw: DataFrame) -> DataFrame:
     """Canonical results of current raw result rows, keeping ``source_file``."""
-    cur = raw.repartition(*K).select(*K, "source_file", "src_row", *STD._RESULT_RAW).distinct()
-    parsed = STD.parse_result_rows(cur)
+    once = raw.select(*K, "source_file", "src_row", *STD.RESULT_RAW_COLUMNS).distinct()
+    parsed = STD.parse_result_rows(STD.by_race(once))
     return parsed.filter(F.col("keep")).select(*STD.RESULT_COLUMNS, "source_file")
 
 

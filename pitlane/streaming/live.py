@@ -119,7 +119,7 @@ def parse_weather_reading(raw: DataFrame) -> DataFrame:
 
 def parse_lap_files(files: DataFrame) -> DataFrame:
     """Canonical laps of raw lap-analysis files, keeping the file ``path``."""
-    rows = TF.raw_lap_rows(files).repartition(*K)
+    rows = STD.by_race(TF.raw_lap_rows(files))
     clocks = [F.col(f"s{i}_clock") for i in (1, 2, 3)]
     parsed = STD.parse_lap_rows(rows, sector_clock=clocks)
     usable = parsed.filter(
