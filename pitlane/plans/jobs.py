@@ -106,7 +106,8 @@ def race_report_to(
 ) -> DataFrame:
     """Write the six race report tables for the selected races under ``out``,
     partitioned by race, and return the per-race, per-table row counts."""
-    a = _SelectedArchive(spark, root, circuit, race_no)
+    selected = circuit is not None or race_no is not None
+    a = _SelectedArchive(spark, root, circuit, race_no) if selected else RaceArchive(spark, root)
     tables = {
         "pace_evolution": P.pace_evolution(a.results),
         "biggest_movers": a.movers,
