@@ -19,6 +19,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import laps as L
@@ -135,3 +136,52 @@ class RaceArchive:
     @cached_property
     def conditions(self) -> DataFrame:
         return W.race_conditions_pace(self.clean, self.weather)
+
+
+CANONICAL_TABLES = {
+    "laps": ("standardize_lap_rows", STD.LAP_COLUMNS),
+    "results": ("standardize_session_results", STD.RESULT_COLUMNS),
+    "weather": ("standardize_weather", STD.WEATHER_COLUMNS),
+    "standings": ("standardize_standings", STD.STANDINGS_COLUMNS),
+}
+
+
+class CanonicalArchive(RaceArchive):
+    """Reports over canonical tables already written by the standardization job
+    (``standardize_archive``), partitioned by season.
+
+    Standardizing once and reporting many times is the production path for a large
+    archive: each report reads the written tables (pruning seasons it does not need)
+    and distributes them by race key once per session.
+    """
+
+    def _canonical(self, name: str) -> DataFrame:
+        folder, columns = CANONICAL_TABLES[name]
+        table = self.spark.read.parquet(f"{self.root.rstrip('/')}/{folder}").select(*columns)
+        return STD.by_race(table) if "race_no" in columns else table
+
+    @cached_property
+    def laps(self) -> DataFrame:
+        return self._shared("laps", lambda: self._canonical("laps"))
+
+    @cached_property
+    def results(self) -> DataFrame:
+        return self._shared("results", lambda: self._canonical("results"))
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._shared("weather", lambda: self._canonical("weather"))
+
+    @cached_property
+    def standings(self) -> DataFrame:
+        return self._shared("standings", lambda: self._canonical("standings"))
+
+
+def open_archive(spark: SparkSession, root: str) -> RaceArchive:
+    """The archive at ``root``: loaded raw tables, or canonical tables written by the
+    standardization job (recognised by the absence of ``lap_rows.parquet``)."""
+    try:
+        read_table(spark, root, "lap_rows")
+        return RaceArchive(spark, root)
+    except AnalysisException:
+        return CanonicalArchive(spark, root)

@@ -18,168 +18,168 @@ from pitlane.operators import standardize as STD
 from pitlane.operators import standings as ST
 from pitlane.operators import summary as SUM
 from pitlane.operators import weather as W
-from pitlane.plans.archive import RaceArchive
+from pitlane.plans.archive import open_archive
 
 
 # ---------------------------------------------------------------- standardization
 
 
 def standardize_lap_rows(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).laps
+    return open_archive(spark, root).laps
 
 
 def standardize_session_results(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).results
+    return open_archive(spark, root).results
 
 
 def standardize_weather(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).weather
+    return open_archive(spark, root).weather
 
 
 def standardize_standings(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).standings
+    return open_archive(spark, root).standings
 
 
 def lap_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return STD.lap_quarantine(RaceArchive(spark, root).raw("lap_rows"))
+    return STD.lap_quarantine(open_archive(spark, root).raw("lap_rows"))
 
 
 def results_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return STD.results_quarantine(RaceArchive(spark, root).raw("session_results"))
+    return STD.results_quarantine(open_archive(spark, root).raw("session_results"))
 
 
 def sector_unit_audit(spark: SparkSession, root: str) -> DataFrame:
-    return STD.sector_unit_audit(RaceArchive(spark, root).raw("lap_rows"))
+    return STD.sector_unit_audit(open_archive(spark, root).raw("lap_rows"))
 
 
 def race_roster(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).roster
+    return open_archive(spark, root).roster
 
 
 # ---------------------------------------------------------------- pace and movers
 
 
 def session_times_wide(spark: SparkSession, root: str) -> DataFrame:
-    return P.session_times_wide(RaceArchive(spark, root).results)
+    return P.session_times_wide(open_archive(spark, root).results)
 
 
 def pace_evolution(spark: SparkSession, root: str) -> DataFrame:
-    return P.pace_evolution(RaceArchive(spark, root).results)
+    return P.pace_evolution(open_archive(spark, root).results)
 
 
 def pace_degradation(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).degradation
+    return open_archive(spark, root).degradation
 
 
 def biggest_movers(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).movers
+    return open_archive(spark, root).movers
 
 
 def fastest_race_lap(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).fastest
+    return open_archive(spark, root).fastest
 
 
 def top_mover(spark: SparkSession, root: str) -> DataFrame:
-    return P.top_mover(RaceArchive(spark, root).movers)
+    return P.top_mover(open_archive(spark, root).movers)
 
 
 def pace_range(spark: SparkSession, root: str) -> DataFrame:
-    return P.pace_range(P.pace_evolution(RaceArchive(spark, root).results))
+    return P.pace_range(P.pace_evolution(open_archive(spark, root).results))
 
 
 def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
-    return P.qualifying_gap_to_pole(RaceArchive(spark, root).results)
+    return P.qualifying_gap_to_pole(open_archive(spark, root).results)
 
 
 # ---------------------------------------------------------------- running order
 
 
 def lap_positions(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).positions
+    return open_archive(spark, root).positions
 
 
 def race_story(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).story
+    return open_archive(spark, root).story
 
 
 def podium_traces(spark: SparkSession, root: str) -> DataFrame:
-    return POS.podium_traces(RaceArchive(spark, root).positions)
+    return POS.podium_traces(open_archive(spark, root).positions)
 
 
 def pit_stop_positions(spark: SparkSession, root: str) -> DataFrame:
-    return POS.pit_stop_positions(RaceArchive(spark, root).positions)
+    return POS.pit_stop_positions(open_archive(spark, root).positions)
 
 
 def lap_gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
-    return POS.lap_gap_to_leader(RaceArchive(spark, root).positions)
+    return POS.lap_gap_to_leader(open_archive(spark, root).positions)
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
-    return POS.position_changes(RaceArchive(spark, root).positions)
+    return POS.position_changes(open_archive(spark, root).positions)
 
 
 def laps_led(spark: SparkSession, root: str) -> DataFrame:
-    return POS.laps_led(RaceArchive(spark, root).positions)
+    return POS.laps_led(open_archive(spark, root).positions)
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
-    return POS.pit_stop_summary(RaceArchive(spark, root).positions)
+    return POS.pit_stop_summary(open_archive(spark, root).positions)
 
 
 # ---------------------------------------------------------------- lap times and consistency
 
 
 def clean_laps(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).clean
+    return open_archive(spark, root).clean
 
 
 def consistency_report(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).consistency
+    return open_archive(spark, root).consistency
 
 
 def ranked_clean_laps(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return L.ranked_clean_laps(a.clean, a.consistency)
 
 
 def lap_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return L.lap_box_stats(RaceArchive(spark, root).clean)
+    return L.lap_box_stats(open_archive(spark, root).clean)
 
 
 def stint_pace(spark: SparkSession, root: str) -> DataFrame:
-    return L.stint_pace(RaceArchive(spark, root).positions)
+    return L.stint_pace(open_archive(spark, root).positions)
 
 
 def tyre_degradation_slope(spark: SparkSession, root: str) -> DataFrame:
-    return L.tyre_degradation_slope(RaceArchive(spark, root).clean)
+    return L.tyre_degradation_slope(open_archive(spark, root).clean)
 
 
 def iterative_lap_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
-    return L.iterative_lap_outlier_trim(RaceArchive(spark, root).positions)
+    return L.iterative_lap_outlier_trim(open_archive(spark, root).positions)
 
 
 # ---------------------------------------------------------------- sectors
 
 
 def best_sectors(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).best_sectors
+    return open_archive(spark, root).best_sectors
 
 
 def ultimate_lap(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).ultimate
+    return open_archive(spark, root).ultimate
 
 
 def lap_execution(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).execution
+    return open_archive(spark, root).execution
 
 
 def sector_leaders(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return S.sector_leaders(a.best_sectors, a.roster)
 
 
 def field_theoretical_best(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return S.field_theoretical_best(a.best_sectors, a.roster, a.fastest)
 
 
@@ -187,46 +187,46 @@ def field_theoretical_best(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_series(spark: SparkSession, root: str) -> DataFrame:
-    return W.weather_series(RaceArchive(spark, root).weather)
+    return W.weather_series(open_archive(spark, root).weather)
 
 
 def race_conditions_pace(spark: SparkSession, root: str) -> DataFrame:
-    return RaceArchive(spark, root).conditions
+    return open_archive(spark, root).conditions
 
 
 def circuit_season_pace(spark: SparkSession, root: str) -> DataFrame:
-    return W.circuit_season_pace(RaceArchive(spark, root).conditions)
+    return W.circuit_season_pace(open_archive(spark, root).conditions)
 
 
 def track_temp_band_pace(spark: SparkSession, root: str) -> DataFrame:
-    return W.track_temp_band_pace(RaceArchive(spark, root).conditions)
+    return W.track_temp_band_pace(open_archive(spark, root).conditions)
 
 
 def weather_pace_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return W.weather_pace_correlation(RaceArchive(spark, root).conditions)
+    return W.weather_pace_correlation(open_archive(spark, root).conditions)
 
 
 def weather_pace_anova(spark: SparkSession, root: str) -> DataFrame:
-    return W.weather_pace_anova(RaceArchive(spark, root).conditions)
+    return W.weather_pace_anova(open_archive(spark, root).conditions)
 
 
 # ---------------------------------------------------------------- standings
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
-    return ST.driver_standings(RaceArchive(spark, root).standings)
+    return ST.driver_standings(open_archive(spark, root).standings)
 
 
 def team_standings(spark: SparkSession, root: str) -> DataFrame:
-    return ST.team_standings(RaceArchive(spark, root).standings)
+    return ST.team_standings(open_archive(spark, root).standings)
 
 
 def championship_leaders(spark: SparkSession, root: str) -> DataFrame:
-    return ST.championship_leaders(RaceArchive(spark, root).standings)
+    return ST.championship_leaders(open_archive(spark, root).standings)
 
 
 def roster_standings_match(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return ST.roster_standings_match(a.roster, a.standings)
 
 
@@ -234,7 +234,7 @@ def roster_standings_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_race_summary(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return SUM.driver_race_summary(a.roster, a.movers, a.degradation, a.story, a.consistency, a.execution)
 
 
@@ -243,26 +243,26 @@ def driver_career_view(spark: SparkSession, root: str, driver: str | None = None
 
 
 def season_driver_summary(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return SUM.season_driver_summary(a.roster, a.movers, a.consistency)
 
 
 def race_driver_list(spark: SparkSession, root: str) -> DataFrame:
-    return SUM.race_driver_list(RaceArchive(spark, root).roster)
+    return SUM.race_driver_list(open_archive(spark, root).roster)
 
 
 def driver_photo_match(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return SUM.driver_photo_match(a.roster, a.raw("driver_photos"))
 
 
 def report_value_labels(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return C.report_value_labels(a.roster, a.degradation, a.movers, a.consistency, a.ultimate)
 
 
 def race_commentary(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return C.race_commentary(
         a.degradation, a.fastest, a.movers, P.top_mover(a.movers), a.story, a.consistency, a.execution
     )
@@ -272,31 +272,31 @@ def race_commentary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
-    return AR.circuit_lap_records(RaceArchive(spark, root).clean)
+    return AR.circuit_lap_records(open_archive(spark, root).clean)
 
 
 def circuit_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return AR.circuit_lap_time_quantiles(RaceArchive(spark, root).clean)
+    return AR.circuit_lap_time_quantiles(open_archive(spark, root).clean)
 
 
 def approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return AR.distinct_drivers_per_circuit(RaceArchive(spark, root).roster)
+    return AR.distinct_drivers_per_circuit(open_archive(spark, root).roster)
 
 
 def circuit_coverage(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return AR.circuit_coverage(a.raw("circuits"), a.raw("lap_rows"), a.raw("session_results"))
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return AR.duplicate_row_report(
         a.raw("lap_rows"), a.raw("session_results"), a.raw("weather_readings"), a.raw("championship_points")
     )
 
 
 def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return AR.late_delivery_report(a.raw("lap_rows"), a.raw("session_results"), a.weather)
 
 
@@ -304,10 +304,10 @@ def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_consistency(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return L.sector_consistency(a.clean, a.laps)
 
 
 def driver_circuit_form(spark: SparkSession, root: str) -> DataFrame:
-    a = RaceArchive(spark, root)
+    a = open_archive(spark, root)
     return SUM.driver_circuit_form(a.roster, a.movers)

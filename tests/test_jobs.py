@@ -33,3 +33,13 @@ def test_race_report_for_one_race(spark, small_root):
     assert rows["lap_positions"] == expected
     assert rows["clean_laps"] == reports.clean_laps(spark, small_root).filter(selected).count()
     assert set(rows) == {"pace_evolution", "biggest_movers", "lap_positions", "clean_laps", "ultimate_lap", "weather_series"}
+
+
+def test_reports_from_written_canonical_tables(spark, small_root):
+    """Reports over the tables written by the standardization job equal reports over
+    the raw archive."""
+    out = tempfile.mkdtemp(prefix="canonical-")
+    standardize_archive_to(spark, small_root, out)
+    for name in ("consistency_report", "race_story", "ultimate_lap", "driver_standings", "weather_series"):
+        fn = getattr(reports, name)
+        assert_same_rows(fn(spark, out).toPandas(), fn(spark, small_root).toPandas())
