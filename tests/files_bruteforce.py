@@ -2,7 +2,7 @@
 
 It reads each current file with the ``csv`` module, resolves header roles the same
 documented way, and emits rows shaped like the loaded raw tables, which the DuckDB
-statements then parse. It is slow and single-process on purpose: it is the reference
+statements then parse. It is slow and single-process on purpose: it is the baseline
 the Spark readers are compared with.
 """
 
