@@ -67,7 +67,8 @@ f AS (SELECT season, circuit, race_no, source_file, max(loaded_at) AS delivered_
         UNION ALL SELECT season, circuit, race_no, source_file, loaded_at FROM session_results) GROUP BY ALL)
 SELECT f.season, f.circuit, f.race_no, source_file, race_end, delivered_at,
        (epoch_us(delivered_at) - epoch_us(race_end)) / 3.6e9 AS delay_hours
-FROM f JOIN e USING (season, circuit, race_no) WHERE delivered_at > race_end + INTERVAL 7 DAY
+FROM f JOIN e USING (season, circuit, race_no)
+WHERE epoch_us(delivered_at) - epoch_us(race_end) > CAST(7 AS BIGINT) * 86400 * 1000000
 """
 
 _QUALITY = """
