@@ -50,8 +50,10 @@ def weather_timestamp(c) -> Column:
     one or two digits) and ``YYYY-MM-DDTHH:MM:SSZ``. Anything else is null.
     """
     c = _col(c)
+    # the clock is UTC whatever the session time zone: parse it with an explicit offset
+    utc = F.concat(c, F.lit(" +0000"))
     return (
-        F.when(c.rlike(_US_12H), F.try_to_timestamp(c, F.lit("M/d/yyyy h:mm:ss a")))
-        .when(c.rlike(_US_24H), F.try_to_timestamp(c, F.lit("M/d/yyyy H:mm:ss")))
-        .when(c.rlike(_ISO_Z), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
+        F.when(c.rlike(_US_12H), F.try_to_timestamp(utc, F.lit("M/d/yyyy h:mm:ss a Z")))
+        .when(c.rlike(_US_24H), F.try_to_timestamp(utc, F.lit("M/d/yyyy H:mm:ss Z")))
+        .when(c.rlike(_ISO_Z), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
     )
