@@ -127,6 +127,8 @@ def late_delivery_report(
         .agg(F.max("loaded_at").alias("delivered_at"))
     )
     joined = files.join(race_end, K, "inner")
-    late = joined.filter(F.col("delivered_at") > F.col("race_end") + F.expr(f"INTERVAL {int(days)} DAYS"))
-    delay = (F.unix_micros("delivered_at") - F.unix_micros("race_end")) / F.lit(3.6e9)
-    return late.select(*K, "source_file", "race_end", "delivered_at", delay.alias("delay_hours"))
+    # compare instants in microseconds: calendar-day arithmetic would follow the session
+    # time zone's daylight-saving changes
+    gap = F.unix_micros("delivered_at") - F.unix_micros("race_end")
+    late = joined.filter(gap > F.lit(int(days) * 86_400_000_000))
+    return late.select(*K, "source_file", "race_end", "delivered_at", (gap / F.lit(3.6e9)).alias("delay_hours"))
