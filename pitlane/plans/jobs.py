@@ -75,6 +75,7 @@ def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFram
 
 
 def standardize_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The standardization job writing into a fresh folder under the shared work folder."""
     return standardize_archive_to(spark, root, new_run_dir(spark, "standardized"))
 
 

@@ -36,6 +36,8 @@ def parse_result_delivery(raw: DataFrame) -> DataFrame:
 
 
 def upsert_lap_deliveries_to(spark: SparkSession, state: str, batches: list[DataFrame], first_batch: int = 0) -> DataFrame:
+    """Apply raw lap batches (numbered from ``first_batch``) to the log under ``state``
+    and return the merged canonical laps."""
     for i, batch in enumerate(batches):
         apply_batch(spark, state, batch, first_batch + i, parse_lap_delivery)
     return current_rows(spark, state).select(*STD.LAP_COLUMNS)
@@ -44,6 +46,8 @@ def upsert_lap_deliveries_to(spark: SparkSession, state: str, batches: list[Data
 def upsert_result_deliveries_to(
     spark: SparkSession, state: str, batches: list[DataFrame], first_batch: int = 0
 ) -> DataFrame:
+    """Apply raw result batches (numbered from ``first_batch``) to the log under ``state``
+    and return the merged canonical results."""
     for i, batch in enumerate(batches):
         apply_batch(spark, state, batch, first_batch + i, parse_result_delivery)
     return current_rows(spark, state).select(*STD.RESULT_COLUMNS)
