@@ -177,11 +177,18 @@ class CanonicalArchive(RaceArchive):
         return self._shared("standings", lambda: self._canonical("standings"))
 
 
+_KINDS: dict[tuple[str, str], type] = {}
+
+
 def open_archive(spark: SparkSession, root: str) -> RaceArchive:
     """The archive at ``root``: loaded raw tables, or canonical tables written by the
-    standardization job (recognised by the absence of ``lap_rows.parquet``)."""
-    try:
-        read_table(spark, root, "lap_rows")
-        return RaceArchive(spark, root)
-    except AnalysisException:
-        return CanonicalArchive(spark, root)
+    standardization job (recognised by the absence of ``lap_rows.parquet``). The kind is
+    looked up once per session and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _KINDS:
+        try:
+            read_table(spark, root, "lap_rows")
+            _KINDS[key] = RaceArchive
+        except AnalysisException:
+            _KINDS[key] = CanonicalArchive
+    return _KINDS[key](spark, root)
