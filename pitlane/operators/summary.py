@@ -51,11 +51,16 @@ def driver_race_summary(
     return out.select(*SUMMARY_COLUMNS)
 
 
-def driver_career_view(summary: DataFrame, driver: str | None = None) -> DataFrame:
+def driver_career_view(summary: DataFrame, driver: str | None = None, flag: bool = False) -> DataFrame:
     """One driver's summary rows in every race entered; ``None`` keeps the whole field.
 
-    The filter is applied after the summary, so field averages include every car.
+    With ``flag`` every row is kept and ``is_focus`` marks the driver's rows instead, for
+    views that highlight one driver within the field. The filter or flag is applied after
+    the summary, so field averages include every car.
     """
+    if flag:
+        focus = F.lit(False) if driver is None else F.col("driver_name") == F.lit(driver)
+        return summary.withColumn("is_focus", F.coalesce(focus, F.lit(False)))
     return summary if driver is None else summary.filter(F.col("driver_name") == F.lit(driver))
 
 

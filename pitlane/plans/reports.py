@@ -285,9 +285,10 @@ def driver_race_summary(spark: SparkSession, root: str) -> DataFrame:
     return SUM.driver_race_summary(a.roster, a.movers, a.degradation, a.story, a.consistency, a.execution)
 
 
-def driver_career_view(spark: SparkSession, root: str, driver: str | None = None) -> DataFrame:
-    """One driver's summary rows in every race entered (all rows without a driver)."""
-    return SUM.driver_career_view(driver_race_summary(spark, root), driver)
+def driver_career_view(spark: SparkSession, root: str, driver: str | None = None, flag: bool = False) -> DataFrame:
+    """One driver's summary rows in every race entered (all rows without a driver); with
+    ``flag``, the whole field with the driver's rows marked in ``is_focus``."""
+    return SUM.driver_career_view(driver_race_summary(spark, root), driver, flag)
 
 
 def season_driver_summary(spark: SparkSession, root: str) -> DataFrame:

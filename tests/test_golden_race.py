@@ -131,3 +131,11 @@ def test_folder_of_files(spark, tmp_path):
     assert laps.count() == 15
     results = spark.read.parquet(out + "/results").filter("session = 'Race'")
     assert sorted(r["driver_name"] for r in results.collect()) == ["Ada Stone", "Ben River", "Cy Vale", "Di Marsh"]
+
+
+def test_focus_driver_filter_and_flag(spark, golden):
+    only = reports.driver_career_view(spark, golden, "Ada Stone").collect()
+    assert [r["number"] for r in only] == [7]
+    flagged = {r["number"]: r["is_focus"] for r in reports.driver_career_view(spark, golden, "Ada Stone", flag=True).collect()}
+    assert flagged == {7: True, 13: False, 21: False, 55: False}
+    assert reports.driver_career_view(spark, golden).count() == 4
