@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.operators import laps as L
 from pitlane.operators import pace as P
@@ -157,7 +158,9 @@ class CanonicalArchive(RaceArchive):
 
     def _canonical(self, name: str) -> DataFrame:
         folder, columns = CANONICAL_TABLES[name]
-        table = self.spark.read.parquet(f"{self.root.rstrip('/')}/{folder}").select(*columns)
+        written = self.spark.read.parquet(f"{self.root.rstrip('/')}/{folder}")
+        # season is a partition folder; its inferred type is restored to text
+        table = written.withColumn("season", F.col("season").cast("string")).select(*columns)
         return STD.by_race(table) if "race_no" in columns else table
 
     @cached_property

@@ -40,9 +40,13 @@ def _written_counts(spark: SparkSession, path: str, by: list[str]) -> DataFrame
     """Row counts per ``by`` of a written table; None when the table got no rows (an
     empty write leaves no data files to read)."""
     try:
-        return spark.read.parquet(path).groupBy(*by).agg(F.count("*").alias("rows"))
+        table = spark.read.parquet(path)
     except AnalysisException:
         return None
+    # partition values come back with inferred types; restore the declared ones
+    typed = {"season": "string", "circuit": "string", "race_no": "bigint"}
+    keys = [F.col(k).cast(typed.get(k, "string")).alias(k) for k in by]
+    return table.groupBy(*keys).agg(F.count("*").alias("rows"))
 
 
 def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFrame:
