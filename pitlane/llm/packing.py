@@ -31,8 +31,8 @@ _REMEMBERED = 500_000
 class _Encoded(dict):
     """The little-endian 32-bit token ids of words, remembered for the latest texts.
 
-    New words are encoded a thousand at a time, parted by a special token, which costs a
-    third of a call for each.
+    New words are encoded a hundred at a time, parted by a special token, which costs
+    less than a call for each.
     """
 
     def __init__(self, path: str):
@@ -43,7 +43,7 @@ class _Encoded(dict):
         self.mark, self.mark_id = special[-1] if special else (None, None)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
         return self._ids(word).tobytes()
@@ -53,8 +53,8 @@ class _Encoded(dict):
         if len(self) + len(new) > _REMEMBERED:
             self.clear()
             new = [word for word in words if len(word) < 64 and self.mark and self.mark not in word]
-        for at in range(0, len(new), 1000):
-            block = new[at : at + 1000]
+        for at in range(0, len(new), 100):
+            block = new[at : at + 100]
             ids = self._ids(self.mark.join(block))
             ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
             raw, begin = ids.tobytes(), 0
