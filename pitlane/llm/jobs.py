@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import packing, sharding, simhash
+from pitlane.llm import decontaminate, hidden_markov, packing, repeats, sharding, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +39,27 @@ def pack_documents(spark: SparkSession, root: str, capacity: int = 4096) -> Data
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(table(spark, root, "documents"), shingle=3, max_bits=2)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one has."""
+    left = repeats.remove_repeats(table(spark, root, "documents"), width=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and in which items."""
+    found = decontaminate.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"), width=10)
+    items = F.array_sort(F.array_distinct("matches.item_id"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "matches",
+    )
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document's text is under a model of six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    scores = hidden_markov.score_documents(documents, documents.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
