@@ -130,7 +130,7 @@ def longest_matches(texts: pa.Array, sought: Windows) -> tuple[np.ndarray, np.nd
     return counts, np.stack([text[place[start]], place[start] - found.first[text[place[start]]], long, use[start, 0], use[start, 1]], 1)
 
 
-def _match_batches(batches: Iterator[pa.RecordBatch], sought, keep_text: bool) -> Iterator[pa.RecordBatch]:
+def _match_batches(batches: Iterator[pa.RecordBatch], sought, carry: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     windows = sought.value
     names = pa.array(windows.items, pa.string())
     for part in slices(batches):
@@ -139,21 +139,21 @@ def _match_batches(batches: Iterator[pa.RecordBatch], sought, keep_text: bool) -
         ends = np.searchsorted(rows[:, 0], np.arange(part.num_rows + 1)).astype(np.int32)
         fields = [pa.array(rows[:, 1]), pa.array(rows[:, 2]), names.take(pa.array(rows[:, 3])), pa.array(rows[:, 4])]
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, ["at", "words", "item_id", "item_at"]))
-        if part.num_columns > 2:  # the matches of earlier blocks
-            before = part.column(3).to_pylist()
+        if "matches" in part.schema.names:  # those of earlier blocks
+            before = part.column(part.schema.get_field_index("matches")).to_pylist()
             lists = pa.array([a + b for a, b in zip(before, lists.to_pylist())], lists.type)
-        text = part.column(1) if keep_text else pa.nulls(part.num_rows, pa.string())
-        yield pa.RecordBatch.from_arrays([part.column(0), text, pa.array(counts.astype(np.int64)), lists], ["doc_id", "text", "n_words", "matches"])
+        kept = [part.column(part.schema.get_field_index(name)) for name in carry]
+        yield pa.RecordBatch.from_arrays([part.column(0), *kept, pa.array(counts.astype(np.int64)), lists], ["doc_id", *carry, "n_words", "matches"])
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 10, keep_text: bool = False) -> DataFrame:
-    """``doc_id``, ``text``, ``n_words``, ``matches`` and ``n_hit`` of every document.
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 10, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_words``, ``matches`` and ``n_hit`` of every document, and its columns ``carry``.
 
     Words are runs of digits, letters and all that is not ASCII, with A-Z as a-z. A match is
     the longest passage around a window of ``width`` item words that stands in the document;
     an item with fewer words is one window, one without words (or null) is none. ``at`` and
     ``item_at`` count words from 0, ``n_hit`` the document's words inside any match.
-    ``text`` is null unless ``keep_text``. Items without an id go by an empty one.
+    Items without an id go by an empty one.
 
     ``benchmark`` (item_id, text) is sent to all tasks in blocks of about ``BLOCK_BYTES``;
     each block passes over the documents where they are, and nothing is shuffled.
@@ -162,15 +162,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 1
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", "text")
+    others = tuple(name for name in carry if name != "text")
+    rows = documents.select("doc_id", "text", *others)
+    kinds = {name: rows.schema[name].dataType.simpleString() for name in rows.columns}
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         sought = spark.sparkContext.broadcast(windows_of([tuple(row) for row in own], width))
-        rows = rows.mapInArrow(
-            partial(_match_batches, sought=sought, keep_text=keep_text or block < blocks - 1),
-            f"doc_id {kind}, text string, n_words long, matches {MATCHES}",
-        )
+        kept = carry if block == blocks - 1 else ("text", *others)
+        own_kinds = "".join(f"{name} {kinds[name]}, " for name in ("doc_id", *kept))
+        rows = rows.mapInArrow(partial(_match_batches, sought=sought, carry=kept), f"{own_kinds}n_words long, matches {MATCHES}")
     covered = F.aggregate(
         F.array_sort("matches"),
         F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("hit")),

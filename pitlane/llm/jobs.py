@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import decontaminate, hidden_markov, packing, repeats, sharding, simhash
+from pitlane.llm import decontaminate, hidden_markov, main_text, packing, repeats, sharding, simhash, weak_quality
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +63,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents").select("doc_id", "text")
     scores = hidden_markov.score_documents(documents, documents.filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are junk or abusive, and how clearly."""
+    return weak_quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, root, "pages"))
