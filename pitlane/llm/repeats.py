@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,31 +63,36 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return x[: max(n, 0)]
 
 
-def _windows(found: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(found: Words, width: int, keyed: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every window inside one document: its first word, its hash, and its key.
 
     The key names one joint, the words around it, chosen by the window's own words only, so
-    equal windows have equal keys. Neighbouring windows mostly share theirs.
+    equal windows have equal keys. Neighbouring windows mostly share theirs. Without
+    ``keyed``, the keys are the hashes.
     """
     names, document = found.hashes(), found.document_of_word()
     if len(names) < width:
         return (np.empty(0, np.int64), *(np.empty(0, np.uint64),) * 2)
+    whole = np.flatnonzero(document[: len(names) - width + 1] == document[width - 1 :])
+    windows = spans(names, width)[whole]
+    if not keyed:
+        return whole, windows, windows
     rounds = _rounds(width)
-    context = 1 << (rounds - 1)
+    # one word more than decides on a joint, if there is room: such keys are rarely alike by chance
+    context = min((1 << (rounds - 1)) + 1, (width + 1 - (1 << rounds)) // 2)
     begins = np.ones(len(names), bool)
     begins[1:] = document[1:] != document[:-1]
     joints = recompressed_joints(names, begins, rounds)
     around = spans(names, 2 * context)
     around = np.where(joints[context : context + len(around)], around, _NONE)
     keys = _least(around, width - 2 * context + 1)
-    whole = np.flatnonzero(document[: len(names) - width + 1] == document[width - 1 :])
-    return whole, spans(names, width)[whole], keys[whole]
+    return whole, windows, keys[whole]
 
 
-def _rows(documents: pa.Array, values: np.ndarray, at: np.ndarray, name: str) -> pa.RecordBatch:
+def _rows(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     """One row for each different value of a document."""
     pairs = np.unique(np.rec.fromarrays([at, values.view(np.int64)])) if len(at) else np.rec.fromarrays([at, values.view(np.int64)])
-    return pa.RecordBatch.from_arrays([documents.take(pa.array(pairs.f0)), pa.array(pairs.f1)], ["doc_id", name])
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(pairs.f0)), pa.array(pairs.f1)], ["id", "value"])
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -96,7 +102,7 @@ def _key_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         document = found.document_of_word()[first]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (document[1:] != document[:-1])
-        yield _rows(part.column(0), keys[new], document[new], "value")
+        yield _rows(part.column(0), keys[new], document[new])
 
 
 def _listed(values: pa.Array, document: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -113,27 +119,34 @@ def _window_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         first, windows, keys = _windows(found, width)
         document = found.document_of_word()[first]
         shared = _listed(part.column(2), document, keys)
-        yield _rows(part.column(0), windows[shared], document[shared], "value")
+        yield _rows(part.column(0), windows[shared], document[shared])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], width: int, spacing: bool) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         found = words(part.column(1))
-        first, windows, _ = _windows(found, width)
-        hit = first[_listed(part.column(2), found.document_of_word()[first], windows)]
-        change = np.zeros(len(found.starts) + 1, np.int64)
-        change[hit] += 1
-        change[hit + width] -= 1
-        gone = np.cumsum(change)[:-1] > 0
+        n = np.diff(found.first)
+        copied = pc.fill_null(part.column(3), False).to_numpy(zero_copy_only=False) & (n >= width)
+        gone = np.repeat(copied, n)
+        some = np.flatnonzero(part.column(2).is_valid().to_numpy(zero_copy_only=False) & ~copied)
+        if len(some):
+            own = part.take(pa.array(some))
+            inner = words(own.column(1))
+            first, windows, _ = _windows(inner, width, keyed=False)
+            hit = first[_listed(own.column(2), inner.document_of_word()[first], windows)]
+            change = np.zeros(len(inner.starts) + 1, np.int64)
+            change[hit] += 1
+            change[hit + width] -= 1
+            gone[np.isin(found.document_of_word(), some)] = np.cumsum(change)[:-1] > 0
         sums = np.concatenate([[0], np.cumsum(gone)])
         kept = pa.array([text.decode() for text in found.joined(~gone, spacing)], pa.string())
-        counts = [pa.array(x.astype(np.int64)) for x in (np.diff(found.first), np.diff(sums[found.first]))]
+        counts = [pa.array(x.astype(np.int64)) for x in (n, np.diff(sums[found.first]))]
         yield pa.RecordBatch.from_arrays([part.column(0), kept, *counts], ["doc_id", "text", "n_words", "n_removed"])
 
 
 def _shared_values(rows: DataFrame) -> DataFrame:
     """The values that more than one document has, with the smallest of their documents."""
-    return rows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").drop("most")
+    return rows.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").drop("most")
 
 
 def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False) -> DataFrame:
@@ -147,17 +160,22 @@ def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False)
 
     ``doc_id`` is an integer. Texts are distributed once, by document; otherwise only
     64-bit values travel: a key for about every fifth word, and the windows around keys
-    that several documents share.
+    that different texts share. Of equal texts, only the first one takes part in that, so
+    groups of exact copies cost no more than one document.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
-    keys = texts.mapInArrow(partial(_key_batches, width=width), "doc_id long, value long")
-    candidates = keys.join(_shared_values(keys).select("value"), "value", "left_semi").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    # outer joins read the same distributed texts twice, where an inner one would distribute them anew
-    known = texts.join(candidates, "doc_id", "left")
-    windows = known.filter(F.size(F.coalesce("values", F.array().cast("array<bigint>"))) > 0).mapInArrow(partial(_window_batches, width=width), "doc_id long, value long")
-    repeated = windows.join(_shared_values(windows), "value").filter("doc_id > least").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    left = texts.join(repeated, "doc_id", "left").mapInArrow(
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    prints = texts.select("doc_id", digest.alias("digest"))
+    firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    keys = texts.select(F.xxhash64(digest).alias("id"), "text").mapInArrow(partial(_key_batches, width=width), "id long, value long")
+    shared = keys.join(_shared_values(keys).select("value"), "value", "left_semi").groupBy("id").agg(F.collect_set("value").alias("values"))
+    candidates = firsts.select(F.xxhash64("digest").alias("id"), F.col("first").alias("doc_id")).join(shared, "id").select("doc_id", "values")
+    windows = texts.join(candidates, "doc_id").mapInArrow(partial(_window_batches, width=width), "id long, value long")
+    repeated = windows.join(_shared_values(windows), "value").filter("id > least").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("value").alias("values"))
+    copies = prints.join(firsts, "digest").filter("doc_id > first").select("doc_id", "digest").distinct()
+    known = texts.join(repeated, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied")), "doc_id", "left")
+    left = known.select("doc_id", "text", "values", F.array_contains("copied", digest).alias("copied")).mapInArrow(
         partial(_cut_batches, width=width, spacing=spacing), "doc_id long, text string, n_words long, n_removed long"
     )
     return left.withColumn("doc_id", F.when(F.col("doc_id") < _LAST, F.col("doc_id")).cast(kind))
