@@ -119,6 +119,8 @@ def longest_matches(texts: pa.Array, sought: Windows) -> tuple[np.ndarray, np.nd
     uses = np.diff(sought.first_use)[window]
     use = sought.uses[np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses) + np.repeat(sought.first_use[window], uses)]
     window, place = np.repeat(window, uses), np.repeat(place, uses)
+    if not len(window):
+        return counts, none
     # windows side by side, in the text and in the item, are one match
     order = np.lexsort((place, place - use[:, 1], use[:, 0], text[place]))
     window, place, use = window[order], place[order], use[order]

@@ -25,6 +25,9 @@ from pitlane.llm.texts import Words, mix, slices, spans, words
 _NONE = np.uint64(2**64 - 1)
 _LAST = 2**63 - 1
 
+#: Keys and the ids of texts only choose what to compare, so 48 bits do, and less is shuffled.
+_SPARED = np.uint64(16)
+
 
 def _rounds(width: int) -> int:
     """How many rounds leave at least one joint inside every window of ``width`` words.
@@ -86,7 +89,7 @@ def _windows(found: Words, width: int, keyed: bool = True) -> tuple[np.ndarray,
     around = spans(names, 2 * context)
     around = np.where(joints[context : context + len(around)], around, _NONE)
     keys = _least(around, width - 2 * context + 1)
-    return whole, windows, keys[whole]
+    return whole, windows, keys[whole] >> _SPARED
 
 
 def _rows(ids: pa.Array, values: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
@@ -168,9 +171,10 @@ def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False)
     digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
     prints = texts.select("doc_id", digest.alias("digest"))
     firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    keys = texts.select(F.xxhash64(digest).alias("id"), "text").mapInArrow(partial(_key_batches, width=width), "id long, value long")
+    text_id = lambda of: F.shiftrightunsigned(F.xxhash64(of), int(_SPARED)).alias("id")
+    keys = texts.select(text_id(digest), "text").mapInArrow(partial(_key_batches, width=width), "id long, value long")
     shared = keys.join(_shared_values(keys).select("value"), "value", "left_semi").groupBy("id").agg(F.collect_set("value").alias("values"))
-    candidates = firsts.select(F.xxhash64("digest").alias("id"), F.col("first").alias("doc_id")).join(shared, "id").select("doc_id", "values")
+    candidates = firsts.select(text_id("digest"), F.col("first").alias("doc_id")).join(shared, "id").select("doc_id", "values")
     windows = texts.join(candidates, "doc_id").mapInArrow(partial(_window_batches, width=width), "id long, value long")
     repeated = windows.join(_shared_values(windows), "value").filter("id > least").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("value").alias("values"))
     copies = prints.join(firsts, "digest").filter("doc_id > first").select("doc_id", "digest").distinct()

@@ -178,7 +178,7 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners.append(abusive)
     owner, feature = np.concatenate(owners), (np.concatenate(features) % np.uint64(WORD_FEATURES)).astype(np.int64)
     order = np.argsort(owner, kind="stable")
-    return owner[order], feature[order]
+    return owner[order], feature[order].astype(np.int32)
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +232,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], shared, carry: tuple[str,
         yield pa.RecordBatch.from_arrays([part.column(0), *kept, pa.array(shape), pa.array(word)], ["doc_id", *carry, "junk_score", "abuse_score"])
 
 
-def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample: int = 8000) -> tuple[Scorer, Scorer]:
+def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample: int = 6000) -> tuple[Scorer, Scorer]:
     """The scorers for junk and for abuse.
 
     All documents are voted on, and the posterior labels come from the votes on all.
@@ -258,11 +258,11 @@ def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample:
             chosen.append(votes.filter(side & (F.col(name) > 0)).dropna(subset=["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 4))
     picked = chosen[0].union(chosen[1]).union(chosen[2]).union(chosen[3]).dropDuplicates(["doc_id"])
     features = rows.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").mapInArrow(
-        _feature_batches, f"doc_id {kind}, shapes array<long>, shares array<double>, words array<long>"
+        _feature_batches, f"doc_id {kind}, shapes array<long>, shares array<double>, words array<int>"
     )
     table = features.join(F.broadcast(picked), "doc_id").limit(2 * sample).toArrow()
     flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
-    owner = lambda name: np.repeat(np.arange(table.num_rows), [len(x) for x in table.column(name)])
+    owner = lambda name: np.repeat(np.arange(table.num_rows, dtype=np.int32), [len(x) for x in table.column(name)])
     target = lambda name: np.array([likely[name][x] for x in table.column(name).to_pylist()])
     junk = fit_scorer(owner("shapes"), flat("shapes"), flat("shares"), target("junk"), SHAPES, 1e-5)
     # documents on which every labeller abstains tell nothing about abuse
@@ -274,7 +274,7 @@ def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample:
     return junk, abuse
 
 
-def score_quality(documents: DataFrame, labels: DataFrame | None = None, sample: int = 8000, carry: tuple[str, ...] = ()) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame | None = None, sample: int = 6000, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``junk_score``, ``abuse_score`` and ``keep`` of every document.
 
     Scores are log odds; ``keep`` is false if either is positive. Null and empty texts hold
