@@ -38,10 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str)
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = repeats.remove_repeats(documents, width=13, spacing=True).filter("n_words = 0 or n_removed < n_words")
-    left = left.select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text"))
-    rows = documents.drop("text").join(left, F.col("doc_id").eqNullSafe(F.col("left_id")))
-    return rows.withColumns({"text": F.col("left_text"), "n_chars": F.char_length("left_text").cast("long")}).select(*documents.columns)
+    carry = tuple(name for name in _others(documents) if name not in ("text", "n_chars"))
+    left = repeats.remove_repeats(documents, width=13, spacing=True, carry=carry).filter("n_words = 0 or n_removed < n_words")
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*documents.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def _packed(numbers: np.ndarray, bits: int) -> np.ndarray:
         for k in range(at, at + each):
             column = column << bits | (numbers[:, k] if k < numbers.shape[1] else 0)
         columns.append(column)
-    return np.array(columns, np.int64).reshape(-1, len(numbers))
+    return np.array(columns, np.int64)
 
 
 def _around(numbers: np.ndarray, at: np.ndarray, until: np.ndarray, width: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.texts import Words, mix, slices, spans, words
@@ -144,7 +144,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], width: int, spacing: bool) -
         sums = np.concatenate([[0], np.cumsum(gone)])
         kept = pa.array([text.decode() for text in found.joined(~gone, spacing)], pa.string())
         counts = [pa.array(x.astype(np.int64)) for x in (n, np.diff(sums[found.first]))]
-        yield pa.RecordBatch.from_arrays([part.column(0), kept, *counts], ["doc_id", "text", "n_words", "n_removed"])
+        yield pa.RecordBatch.from_arrays([part.column(0), kept, *counts, *part.columns[4:]], ["doc_id", "text", "n_words", "n_removed", *part.schema.names[4:]])
 
 
 def _shared_values(rows: DataFrame) -> DataFrame:
@@ -152,8 +152,13 @@ def _shared_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most").drop("most")
 
 
-def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False) -> DataFrame:
-    """``doc_id``, the ``text`` that is left, ``n_words`` and ``n_removed`` of every document.
+def _id(documents: DataFrame) -> Column:
+    """The doc_id as a long; rows without one come last."""
+    return F.coalesce(documents["doc_id"].cast("long"), F.lit(_LAST)).alias("doc_id")
+
+
+def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``text`` that is left, ``n_words`` and ``n_removed`` of every document, and its columns ``carry``.
 
     Words end at ASCII white space. Each word goes that lies in a run of ``width`` words
     which, as a sequence, also occurs in a document with a smaller doc_id; what is removed
@@ -164,10 +169,11 @@ def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False)
     ``doc_id`` is an integer. Texts are distributed once, by document; otherwise only
     64-bit values travel: a key for about every fifth word, and the windows around keys
     that different texts share. Of equal texts, only the first one takes part in that, so
-    groups of exact copies cost no more than one document.
+    groups of exact copies cost no more than one document. Rows with equal doc_id and text
+    get the carried columns of one of them.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
+    texts = documents.select(_id(documents), "text")
     digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
     prints = texts.select("doc_id", digest.alias("digest"))
     firsts = prints.groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -179,7 +185,15 @@ def remove_repeats(documents: DataFrame, width: int = 13, spacing: bool = False)
     repeated = windows.join(_shared_values(windows), "value").filter("id > least").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("value").alias("values"))
     copies = prints.join(firsts, "digest").filter("doc_id > first").select("doc_id", "digest").distinct()
     known = texts.join(repeated, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied")), "doc_id", "left")
-    left = known.select("doc_id", "text", "values", F.array_contains("copied", digest).alias("copied")).mapInArrow(
-        partial(_cut_batches, width=width, spacing=spacing), "doc_id long, text string, n_words long, n_removed long"
-    )
-    return left.withColumn("doc_id", F.when(F.col("doc_id") < _LAST, F.col("doc_id")).cast(kind))
+    columns = ["doc_id", "text", "values", F.array_contains("copied", digest).alias("copied")]
+    schema = "doc_id long, text string, n_words long, n_removed long"
+    if carry:
+        # joined by document, like the rest, so that texts stay where they are
+        own = documents.select(_id(documents), F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"), F.struct(*carry).alias("carried"))
+        own = own.groupBy("doc_id", "digest").agg(F.first("carried").alias("carried")).groupBy("doc_id").agg(F.collect_list(F.struct("digest", "carried")).alias("rows"))
+        known = known.join(own, "doc_id")
+        columns.append(F.filter("rows", lambda row: row["digest"] == digest)[0]["carried"].alias("carried"))
+        schema += f", carried {own.schema['rows'].dataType.elementType['carried'].dataType.simpleString()}"
+    left = known.select(*columns).mapInArrow(partial(_cut_batches, width=width, spacing=spacing), schema)
+    left = left.withColumn("doc_id", F.when(F.col("doc_id") < _LAST, F.col("doc_id")).cast(kind))
+    return left.select("doc_id", "text", "n_words", "n_removed", *(F.col("carried")[name].alias(name) for name in carry))
