@@ -6,7 +6,9 @@ Commands:
 * ``standardize ARCHIVE OUT``                build canonical tables and quarantines
 * ``load-files FOLDER OUT``                   load a folder of raw timing files
 * ``race-report ARCHIVE OUT [--circuit C] [--race-no N]``  write the six race report tables
-* ``report NAME ARCHIVE OUT``                 write any report over the whole archive as Parquet
+* ``report NAME ARCHIVE OUT [--written]``     write any report over the whole archive as Parquet
+
+With ``--written``, ``ARCHIVE`` holds canonical tables that ``standardize`` or ``load-files`` wrote.
 
 ``ARCHIVE`` is a folder holding the loaded tables (``lap_rows.parquet`` and so on). The
 session is taken from ``spark-submit`` when present; set ``spark.checkpoint.dir`` to a
@@ -49,11 +51,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name")
     p.add_argument("archive")
     p.add_argument("out")
+    p.add_argument("--written", action="store_true")
     args = parser.parse_args(argv)
 
     spark = _session()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     from pitlane.plans import ingest, jobs, reports
+    from pitlane.plans.archive import CanonicalArchive
 
     if args.command == "standardize":
         jobs.standardize_archive_to(spark, args.archive, args.out).show(truncate=False)
@@ -65,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         build = getattr(reports, args.name, None)
         if build is None:
             parser.error(f"unknown report {args.name}")
-        build(spark, args.archive).write.mode("overwrite").parquet(args.out)
+        archive = CanonicalArchive(spark, args.archive) if args.written else args.archive
+        build(spark, archive).write.mode("overwrite").parquet(args.out)
     return 0
 
 

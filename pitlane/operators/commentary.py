@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pitlane import RACE_KEY
 from pitlane.functions.labels import fixed, signed_fixed
+from pitlane.functions.text import name_key
+from pitlane.operators.standings import championship_leaders, driver_standings
 
 K = RACE_KEY
 CAR = K + ["number"]
@@ -184,3 +186,38 @@ def race_commentary(
         .unionByName(steady)
         .unionByName(sector)
     )
+
+
+def championship_commentary(roster: DataFrame, standings: DataFrame) -> DataFrame:
+    """Notes on both championships of each season.
+
+    ``drivers`` and ``teams`` rows name the leaders; a ``driver`` row sets one driver, from
+    the races or the standings, against the average of the scoring drivers. Names match by
+    their loose keys.
+    """
+    scoring = driver_standings(standings).withColumn("name_key", name_key("participant"))
+    leaders = championship_leaders(standings)
+    averages = scoring.groupBy("season").agg(F.max("avg_points").alias("avg_points"))
+    first = F.min_by(F.struct("participant", "points", "avg_points", "deviation", "verdict"), "src_row").alias("own")
+    own = scoring.filter(F.col("name_key").isNotNull()).groupBy("season", "name_key").agg(first)
+    raced = roster.select("season", name_key("driver_name").alias("name_key")).join(averages.select("season"), "season")
+    names = raced.union(own.select("season", "name_key")).filter(F.col("name_key").isNotNull()).distinct()
+    whole = lambda c: fixed(c, 0)
+    missing = lambda kind: F.lit(None).cast(kind)
+    side = F.when(F.col("own.deviation") > 0, F.lit("above")).otherwise(F.lit("below"))
+    note = F.concat(whole("own.points"), F.lit(" points, "), whole(F.abs("own.deviation")), F.lit(" "), side, F.lit(" the average."))
+    drivers = names.join(own, ["season", "name_key"], "left").select(
+        "season", F.lit("driver").alias("topic"), "name_key", "own.*",
+        F.when(F.col("own").isNotNull(), note).otherwise(F.lit("No championship points are recorded.")).alias("text"),
+    )
+    driver_lead = leaders.filter("kind = 'driver'").join(averages, "season").select(
+        "season", F.lit("drivers").alias("topic"), missing("string").alias("name_key"), "participant", "points", "avg_points",
+        missing("double").alias("deviation"), missing("string").alias("verdict"),
+        F.concat(F.coalesce("participant", F.lit("An unnamed driver")), F.lit(" leads with "), whole("points"), F.lit(" points; scorers average "), whole("avg_points"), F.lit(".")).alias("text"),
+    )
+    team_lead = leaders.filter("kind = 'team'").select(
+        "season", F.lit("teams").alias("topic"), missing("string").alias("name_key"), "participant", "points", missing("double").alias("avg_points"),
+        missing("double").alias("deviation"), missing("string").alias("verdict"),
+        F.concat(F.coalesce("participant", F.lit("An unnamed team")), F.lit(" lead the teams with "), whole("points"), F.lit(" points.")).alias("text"),
+    )
+    return driver_lead.unionByName(team_lead).unionByName(drivers)

@@ -149,3 +149,21 @@ def qualifying_gap_to_pole(results: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.col("gap") / F.col("pole_time")).alias("gap_pct"),
         "quali_rank",
     )
+
+
+def session_gaps(results: DataFrame) -> DataFrame:
+    """Per car and session, the gap of its best lap to the session's best and to that of the
+    car just before it in the classification. Best laps of zero or less count as missing."""
+    session = Window.partitionBy(*K, "session")
+    ahead = Window.partitionBy(*K, "session", F.col("pos_num").isNotNull()).orderBy("pos_num", "number")
+    classified = F.col("pos_num").isNotNull()
+    timed = results.withColumn("best_lap", F.when(F.col("time_sec") > 0, F.col("time_sec")))
+    timed = timed.withColumns({
+        "session_best": F.min("best_lap").over(session),
+        "car_ahead": F.when(classified, F.lag("number").over(ahead)),
+        "_lap_ahead": F.when(classified, F.lag("best_lap").over(ahead)),
+    })
+    return timed.select(
+        *K, "session", "number", "driver_name", "pos_num", "best_lap", "session_best",
+        (F.col("best_lap") - F.col("session_best")).alias("gap_to_best"), "car_ahead", (F.col("best_lap") - F.col("_lap_ahead")).alias("gap_ahead"),
+    )

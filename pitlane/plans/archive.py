@@ -1,16 +1,10 @@
-"""Lazy, shared plan fragments over one archive folder.
-
-A ``RaceArchive`` reads each raw table once and builds each canonical table and report
-at most once, so a job that needs several reports shares their common inputs.
-
-The canonical tables (laps, results, weather, standings) and the two lap tables most
-reports start from (lap positions and clean laps) are materialized once per session
-and archive folder (persisted in memory, spilling to disk): every later report reads
-them instead of re-parsing the raw text. Persisting keeps their race-key hash
-partitioning, so the per-race, per-lap and per-car windows of the reports run without
-another shuffle (a checkpoint would drop that partitioning under adaptive execution).
-Their lineage is one scan and one standardization, so a lost executor only recomputes
-its own partitions from the raw files.
+"""Lazy plan fragments over one archive folder.
+
+A ``RaceArchive`` reads each raw table once and builds each canonical table and report at
+most once, so a job that needs several reports shares their common inputs. Every report
+reads the folder as it is when the report runs. A job that runs several reports one after
+the other opens its archive with ``shared=True`` in a ``with`` block: the tables that most
+reports start from are then persisted until the block ends.
 """
 
 from __future__ import annotations
@@ -19,7 +13,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,39 +24,42 @@ from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
 from pitlane.sources.archive import read_table
 
-_MATERIALIZED: dict[tuple[str, str, str], DataFrame] = {}
-
-
-def materialized(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` persisted and computed once per (session, archive folder, table name)."""
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _MATERIALIZED:
-        table = build().persist(StorageLevel.MEMORY_AND_DISK)
-        table.write.format("noop").mode("overwrite").save()
-        _MATERIALIZED[key] = table
-    return _MATERIALIZED[key]
-
-
-def forget_materialized(root: str | None = None) -> None:
-    """Drop the session's materialized tables (all, or those of one archive folder)."""
-    for key in [k for k in _MATERIALIZED if root is None or k[1] == root]:
-        _MATERIALIZED.pop(key).unpersist()
-
 
 class RaceArchive:
-    """Canonical tables and reports over the archive at ``root``."""
+    """Canonical tables and reports over the loaded raw tables at ``root``.
 
-    share = True
+    ``circuit`` and ``race_no`` restrict race tables before any work, so the filter reaches
+    the Parquet scan.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, circuit: str | None = None, race_no: int | None = None, shared: bool = False):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
+        self.chosen = {"circuit": circuit, "race_no": race_no}
+        self.shared = shared
+        self._persisted: list[DataFrame] = []
+
+    def __enter__(self) -> RaceArchive:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._persisted:
+            self._persisted.pop().unpersist()
 
     def _shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return materialized(self.spark, self.root, name, build) if self.share else build()
+        if not self.shared:
+            return build()
+        self._persisted.append(build().persist(StorageLevel.MEMORY_AND_DISK))
+        return self._persisted[-1]
+
+    def _restricted(self, table: DataFrame) -> DataFrame:
+        for name, value in self.chosen.items():
+            if value is not None and name in table.columns:
+                table = table.filter(F.col(name) == F.lit(value))
+        return table
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self._restricted(read_table(self.spark, self.root, name))
 
     # canonical tables
     @cached_property
@@ -139,28 +135,38 @@ class RaceArchive:
         return W.race_conditions_pace(self.clean, self.weather)
 
 
+_RACE = "season string, circuit string, race_no bigint"
+
+# Folder and schema of each written table; a table without rows has no files to tell its schema.
 CANONICAL_TABLES = {
-    "laps": ("standardize_lap_rows", STD.LAP_COLUMNS),
-    "results": ("standardize_session_results", STD.RESULT_COLUMNS),
-    "weather": ("standardize_weather", STD.WEATHER_COLUMNS),
-    "standings": ("standardize_standings", STD.STANDINGS_COLUMNS),
+    "laps": (
+        "standardize_lap_rows",
+        f"{_RACE}, number bigint, lap_number bigint, elapsed_seconds double, pit_time double, s1 double, s2 double, s3 double, "
+        "original_name string, src_row bigint",
+    ),
+    "results": (
+        "standardize_session_results",
+        f"{_RACE}, session string, number bigint, driver_name string, time_sec double, pos_num bigint, src_row bigint",
+    ),
+    "weather": ("standardize_weather", f"{_RACE}, time timestamp, air_temp double, track_temp double, src_row bigint"),
+    "standings": ("standardize_standings", "season string, kind string, participant string, points double, src_row bigint"),
 }
 
 
 class CanonicalArchive(RaceArchive):
-    """Reports over canonical tables already written by the standardization job
-    (``standardize_archive``), partitioned by season.
+    """Reports over canonical tables already written by the standardization job or the
+    timing-file loader, partitioned by season.
 
     Standardizing once and reporting many times is the production path for a large
-    archive: each report reads the written tables (pruning seasons it does not need)
-    and distributes them by race key once per session.
+    archive: each report reads the written tables and prunes seasons it does not need.
+    Reports on raw rows (quarantines, unit audit, deliveries) need the raw tables instead.
     """
 
     def _canonical(self, name: str) -> DataFrame:
-        folder, columns = CANONICAL_TABLES[name]
-        written = self.spark.read.parquet(f"{self.root.rstrip('/')}/{folder}")
-        # season is a partition folder; its inferred type is restored to text
-        table = written.withColumn("season", F.col("season").cast("string")).select(*columns)
+        folder, schema = CANONICAL_TABLES[name]
+        table = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        columns = [column.split()[0] for column in schema.split(", ")]
+        table = self._restricted(table.select(*columns))
         return STD.by_race(table) if "race_no" in columns else table
 
     @cached_property
@@ -180,18 +186,7 @@ class CanonicalArchive(RaceArchive):
         return self._shared("standings", lambda: self._canonical("standings"))
 
 
-_KINDS: dict[tuple[str, str], type] = {}
-
-
-def open_archive(spark: SparkSession, root: str) -> RaceArchive:
-    """The archive at ``root``: loaded raw tables, or canonical tables written by the
-    standardization job (recognised by the absence of ``lap_rows.parquet``). The kind is
-    looked up once per session and folder."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _KINDS:
-        try:
-            read_table(spark, root, "lap_rows")
-            _KINDS[key] = RaceArchive
-        except AnalysisException:
-            _KINDS[key] = CanonicalArchive
-    return _KINDS[key](spark, root)
+def open_archive(spark: SparkSession, root: str | RaceArchive) -> RaceArchive:
+    """The loaded raw tables at ``root``, or an archive that is already open, such as a
+    ``CanonicalArchive``: every report takes either."""
+    return root if isinstance(root, RaceArchive) else RaceArchive(spark, root)

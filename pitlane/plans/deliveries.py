@@ -1,119 +1,51 @@
-"""Applying deliveries in batches: a log-structured upsert keyed by source file.
+"""Applying deliveries in batches: a log of raw rows.
 
-Raw rows arrive in batches (a scheduled load, or a micro-batch of a stream). For every
-file in a batch, the rows of its latest delivery replace everything the file gave
-before, unless an even later delivery was already applied. Each batch writes
-
-* ``applied``: the winning (file, delivery time) pairs of the batch, and
-* ``rows``:    the parsed canonical rows of those winning deliveries,
-
-both partitioned by ``batch_id`` with dynamic partition overwrite. Re-running a batch
-(after a failure, or by applying the same input again) rewrites only its own partition
-with the same content, so application is idempotent. The current table is the rows of
-each file's latest applied delivery; it is selected with one aggregation and one
-semi-join, so no table is ever rewritten in place.
+Raw rows arrive in batches (a scheduled load, or a micro-batch of a stream), and the rows
+of one delivery may be spread over several of them. So the log keeps every batch as it came,
+in a partition of its own, and which delivery of a file is current is decided over all of
+them when the table is read. Applying a batch again rewrites its partition with the same
+rows, so nothing changes.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-APPLIED = "applied"
 ROWS = "rows"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def open_log(spark: SparkSession, state: str, schema: StructType) -> None:
+    """Make sure that the log under ``state`` can be read before any batch has come."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{state}/{ROWS}")
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def append_batch(state: str, batch: DataFrame, batch_id: int) -> None:
+    """Keep the raw rows of one batch."""
     (
-        df.write.mode("overwrite")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def apply_batch(
-    spark: SparkSession,
-    state: str,
-    batch: DataFrame,
-    batch_id: int,
-    parse: Callable[[DataFrame], DataFrame],
-    file_col: str = "source_file",
-    time_col: str = "loaded_at",
-) -> None:
-    """Merge one batch of raw rows into the log under ``state``.
-
-    ``parse`` turns the raw rows of the winning deliveries into canonical rows; it must
-    keep ``file_col`` so that rows can be traced to their file.
-    """
-    latest = batch.groupBy(file_col).agg(F.max(time_col).alias("_at"))
-    previous = _read_or_none(spark, os.path.join(state, APPLIED))
-    if previous is not None:
-        best = previous.filter(F.col("batch_id") < batch_id).groupBy(file_col).agg(F.max("_at").alias("_best"))
-        latest = latest.join(best, file_col, "left").filter(
-            F.col("_best").isNull() | (F.col("_at") >= F.col("_best"))
-        ).drop("_best")
-    winners = latest.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    raw = batch.join(
-        winners.select(file_col, F.col("_at").alias(time_col)), [file_col, time_col], "left_semi"
+        .parquet(f"{state}/{ROWS}")
     )
-    rows = parse(raw).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _write_batch(rows, os.path.join(state, ROWS))
-    _write_batch(winners, os.path.join(state, APPLIED))
 
 
-def current_rows(spark: SparkSession, state: str, file_col: str = "source_file") -> DataFrame | None:
-    """Canonical rows of every file's latest applied delivery (None before any batch)."""
-    applied = _read_or_none(spark, os.path.join(state, APPLIED))
-    rows = _read_or_none(spark, os.path.join(state, ROWS))
-    if applied is None or rows is None:
-        return None
-    winner = applied.groupBy(file_col).agg(
-        F.max_by("batch_id", F.struct("_at", "batch_id")).alias("batch_id")
-    )
-    return rows.join(winner, [file_col, "batch_id"], "left_semi").drop("batch_id")
+def delivered_rows(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
+    """All raw rows that came in any batch, copies included."""
+    logged = StructType([*schema.fields]).add("batch_id", LongType())
+    return spark.read.schema(logged).parquet(f"{state}/{ROWS}").select(*schema.names)
 
 
 def loaded_at_batches(raw: DataFrame, parts: int = 3, time_col: str = "loaded_at") -> list[DataFrame]:
-    """Split raw rows into ``parts`` batches by delivery time (whole deliveries stay
-    together). Only the ``parts - 1`` cut points reach the driver."""
+    """Split raw rows into ``parts`` batches by delivery time. Only the ``parts - 1`` cut
+    points reach the driver, and each batch reads only its own range."""
     probs = [i / parts for i in range(1, parts)]
-    micros = F.unix_micros(F.col(time_col))
-    cuts = raw.agg(F.percentile_approx(micros, probs, 1000).alias("q")).first()["q"] or []
+    cuts = raw.agg(F.percentile_approx(F.unix_micros(time_col), probs, 1000).alias("q")).first()["q"] or []
     bounds = [None, *sorted(set(cuts)), None]
     batches = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        batches.append(raw.filter(cond))
+        rows = raw if lo is None else raw.filter(F.col(time_col) > F.timestamp_micros(F.lit(lo)))
+        batches.append(rows if hi is None else rows.filter(F.col(time_col) <= F.timestamp_micros(F.lit(hi))))
     return batches
-
-
-def append_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int, parse: Callable[[DataFrame], DataFrame]) -> None:
-    """Append the parsed rows of one batch to the log under ``state`` (for feeds whose
-    rows are never superseded, such as weather readings); replaying a batch rewrites
-    its own partition."""
-    rows = parse(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _write_batch(rows, os.path.join(state, ROWS))
-
-
-def appended_rows(spark: SparkSession, state: str, keys: list[str]) -> DataFrame | None:
-    """All appended rows, each ``keys`` value once (a row delivered twice counts once)."""
-    rows = _read_or_none(spark, os.path.join(state, ROWS))
-    if rows is None:
-        return None
-    return rows.drop("batch_id").dropDuplicates(keys)

@@ -18,8 +18,10 @@ from pitlane import RACE_KEY
 from pitlane.operators import pace as P
 from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
-from pitlane.plans.archive import RaceArchive
+from pitlane.plans import ingest
+from pitlane.plans.archive import CanonicalArchive, RaceArchive
 from pitlane.session import new_run_dir
+from pitlane.sources.archive import read_table
 
 K = RACE_KEY
 
@@ -86,59 +88,70 @@ def standardize_archive(spark: SparkSession, root: str) -> DataFrame:
 REPORT_TABLES = ("pace_evolution", "biggest_movers", "lap_positions", "clean_laps", "ultimate_lap", "weather_series")
 
 
-class _SelectedArchive(RaceArchive):
-    """The archive restricted to a circuit and/or race number before any work, so the
-    filter reaches the Parquet scan."""
+def race_report_to(
+    spark: SparkSession, root: str | RaceArchive, out: str, circuit: str | None = None, race_no: int | None = None
+) -> DataFrame:
+    """Write the six race report tables for the selected races under ``out``,
+    partitioned by race, and return the per-race, per-table row counts.
 
-    share = False
+    The standardized inputs are shared between the tables while the job runs. The counts
+    come from the same shared tables and are written beside the reports, so nothing is
+    listed or read again.
+    """
+    kind, folder = (type(root), root.root) if isinstance(root, RaceArchive) else (RaceArchive, root)
+    with kind(spark, folder, circuit, race_no, shared=True) as a:
+        tables = {
+            "pace_evolution": P.pace_evolution(a.results),
+            "biggest_movers": a.movers,
+            "lap_positions": a.positions,
+            "clean_laps": a.clean,
+            "ultimate_lap": a.ultimate,
+            "weather_series": W.weather_series(a.weather),
+        }
+        counts = None
+        for name, df in tables.items():
+            _write(df, os.path.join(out, name), K)
+            own = df.groupBy(*K).agg(F.count("*").alias("rows")).select(*K, F.lit(name).alias("table_name"), "rows")
+            counts = own if counts is None else counts.unionByName(own)
+        found = counts.groupBy(*K).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "rows"))).alias("found"))
+        names = F.explode(F.array(*(F.lit(name) for name in REPORT_TABLES))).alias("table_name")
+        manifest = found.select(*K, names, "found").select(
+            *K, "table_name", F.coalesce(F.try_element_at("found", F.col("table_name")), F.lit(0)).cast("bigint").alias("rows")
+        )
+        path = new_run_dir(spark, "race-report-counts")
+        manifest.write.parquet(path)
+    return spark.read.schema(manifest.schema).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, circuit: str | None, race_no: int | None):
-        super().__init__(spark, root)
-        self.circuit = circuit
-        self.race_no = race_no
 
-    def raw(self, name: str) -> DataFrame:
-        df = super().raw(name)
-        if self.circuit is not None:
-            df = df.filter(F.col("circuit") == F.lit(self.circuit))
-        if self.race_no is not None:
-            df = df.filter(F.col("race_no") == F.lit(int(self.race_no)))
-        return df
+def race_report(spark: SparkSession, root: str, circuit: str | None = None, race_no: int | None = None) -> DataFrame:
+    """Entry point for one run over the archive: every race, or one circuit / race number."""
+    return race_report_to(spark, root, new_run_dir(spark, "race-report"), circuit, race_no)
 
 
-def race_report_to(
-    spark: SparkSession, root: str, out: str, circuit: str | None = None, race_no: int | None = None
+def race_report_from_files_to(
+    spark: SparkSession, files: DataFrame, out: str, circuit: str | None = None, race_no: int | None = None
 ) -> DataFrame:
-    """Write the six race report tables for the selected races under ``out``,
-    partitioned by race, and return the per-race, per-table row counts."""
-    selected = circuit is not None or race_no is not None
-    a = _SelectedArchive(spark, root, circuit, race_no) if selected else RaceArchive(spark, root)
-    tables = {
-        "pace_evolution": P.pace_evolution(a.results),
-        "biggest_movers": a.movers,
-        "lap_positions": a.positions,
-        "clean_laps": a.clean,
-        "ultimate_lap": a.ultimate,
-        "weather_series": W.weather_series(a.weather),
-    }
-    counts = None
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        _write(df, path, K)
-        c = _written_counts(spark, path, K)
-        if c is None:
-            continue
-        c = c.select(*K, F.lit(name).alias("table_name"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    if counts is None:
-        return spark.createDataFrame([], "season string, circuit string, race_no bigint, table_name string, rows bigint")
-    races = counts.select(*K).distinct()
-    grid = races.select(*K, F.explode(F.array(*[F.lit(t) for t in REPORT_TABLES])).alias("table_name"))
-    return grid.join(counts, [*K, "table_name"], "left").select(
-        *K, "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    """From raw timing files to finished analyses: load the files, write the six report
+    tables under ``out`` and return one row of results per classified car."""
+    ingest.load_files_to(files, f"{out}/canonical")
+    race_report_to(spark, CanonicalArchive(spark, f"{out}/canonical"), f"{out}/reports", circuit, race_no)
+    a = CanonicalArchive(spark, f"{out}/canonical", circuit, race_no)
+    car = [*K, "number"]
+    best = a.best_sectors.select(*car, (F.col("best_s1") + F.col("best_s2") + F.col("best_s3")).alias("theoretical_best"))
+    return (
+        a.roster.select(*car, "driver_name", F.col("pos_num").alias("race_pos"))
+        .join(a.movers.select(*car, "positions_gained"), car, "left")
+        .join(a.story.select(*car, "start_pos", "end_pos", "best_pos"), car, "left")
+        .join(a.consistency.select(*car, "median_lap", "iqr", "pace_rank"), car, "left")
+        .join(best, car, "left")
+        .select(
+            *car, "driver_name", F.col("race_pos").cast("bigint").alias("race_pos"),
+            *(F.col(name).cast("bigint").alias(name) for name in ("positions_gained", "start_pos", "end_pos", "best_pos")),
+            "median_lap", "iqr", F.col("pace_rank").cast("bigint").alias("pace_rank"), "theoretical_best",
+        )
     )
 
 
-def race_report(spark: SparkSession, root: str, circuit: str | None = None, race_no: int | None = None) -> DataFrame:
-    """Entry point for one run over the archive: every race, or one circuit / race number."""
-    return race_report_to(spark, root, new_run_dir(spark, "race-report"), circuit, race_no)
+def race_report_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """Result sheet per car of every race in the archive's raw timing files."""
+    return race_report_from_files_to(spark, read_table(spark, root, "timing_files"), new_run_dir(spark, "race-files"))

@@ -102,6 +102,13 @@ def pace_range(spark: SparkSession, root: str) -> DataFrame:
     return P.pace_range(P.pace_evolution(open_archive(spark, root).results))
 
 
+def race_session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's best-lap gap to the session best and to the car ahead in the classification, reissued results included."""
+    archive = open_archive(spark, root)
+    rows = archive.raw("session_results")
+    return P.session_gaps(STD.standardize_results(rows.unionByName(archive.raw("result_reissues").select(*rows.columns))))
+
+
 def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
     """Each qualifier's gap to pole in seconds and percent, with the qualifying order."""
     return P.qualifying_gap_to_pole(open_archive(spark, root).results)
@@ -265,6 +272,12 @@ def team_standings(spark: SparkSession, root: str) -> DataFrame:
     return ST.team_standings(open_archive(spark, root).standings)
 
 
+def championship_commentary(spark: SparkSession, root: str) -> DataFrame:
+    """Notes on both championships of every season: the leaders, the scoring average, and each driver against it."""
+    archive = open_archive(spark, root)
+    return C.championship_commentary(archive.roster, archive.standings)
+
+
 def championship_leaders(spark: SparkSession, root: str) -> DataFrame:
     """The leading driver and team of every season."""
     return ST.championship_leaders(open_archive(spark, root).standings)

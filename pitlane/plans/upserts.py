@@ -1,46 +1,33 @@
 """Batched merges of newly loaded raw rows into the canonical laps and results tables.
 
-Batches are cut by ``loaded_at``; the final table equals standardization over all rows
-whatever the split, and re-applying a batch changes nothing.
+The final table equals standardization over all rows whatever the split into batches, and
+re-applying a batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlane import RACE_KEY
 from pitlane.operators import standardize as STD
-from pitlane.plans.deliveries import apply_batch, current_rows, loaded_at_batches
+from pitlane.plans.deliveries import append_batch, delivered_rows, loaded_at_batches, open_log
 from pitlane.session import new_run_dir
 from pitlane.sources.archive import read_table
 
-K = RACE_KEY
-
-
-def parse_lap_delivery(raw: DataFrame) -> DataFrame:
-    """Canonical laps of current raw lap rows, keeping ``source_file``."""
-    once = raw.select(*K, "source_file", "src_row", *STD.LAP_RAW_COLUMNS).distinct()
-    parsed = STD.parse_lap_rows(STD.by_race(once))
-    usable = parsed.filter(
-        F.col("number").isNotNull() & F.col("lap_number").isNotNull() & F.col("elapsed_seconds").isNotNull()
-    )
-    return usable.select(*STD.LAP_COLUMNS, "source_file")
-
 
-def parse_result_delivery(raw: DataFrame) -> DataFrame:
-    """Canonical results of current raw result rows, keeping ``source_file``."""
-    once = raw.select(*K, "source_file", "src_row", *STD.RESULT_RAW_COLUMNS).distinct()
-    parsed = STD.parse_result_rows(STD.by_race(once))
-    return parsed.filter(F.col("keep")).select(*STD.RESULT_COLUMNS, "source_file")
+def _upsert(spark: SparkSession, state: str, batches: list[DataFrame], first_batch: int, standardize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    schema = batches[0].schema
+    open_log(spark, state, schema)
+    for i, batch in enumerate(batches):
+        append_batch(state, batch, first_batch + i)
+    return standardize(delivered_rows(spark, state, schema))
 
 
 def upsert_lap_deliveries_to(spark: SparkSession, state: str, batches: list[DataFrame], first_batch: int = 0) -> DataFrame:
     """Apply raw lap batches (numbered from ``first_batch``) to the log under ``state``
     and return the merged canonical laps."""
-    for i, batch in enumerate(batches):
-        apply_batch(spark, state, batch, first_batch + i, parse_lap_delivery)
-    return current_rows(spark, state).select(*STD.LAP_COLUMNS)
+    return _upsert(spark, state, batches, first_batch, STD.standardize_laps)
 
 
 def upsert_result_deliveries_to(
@@ -48,9 +35,7 @@ def upsert_result_deliveries_to(
 ) -> DataFrame:
     """Apply raw result batches (numbered from ``first_batch``) to the log under ``state``
     and return the merged canonical results."""
-    for i, batch in enumerate(batches):
-        apply_batch(spark, state, batch, first_batch + i, parse_result_delivery)
-    return current_rows(spark, state).select(*STD.RESULT_COLUMNS)
+    return _upsert(spark, state, batches, first_batch, STD.standardize_results)
 
 
 def upsert_lap_deliveries(spark: SparkSession, root: str, parts: int = 3) -> DataFrame:

@@ -1,145 +1,90 @@
 """Streaming ingestion and live views.
 
-Raw rows (or whole timing files) are read as a file stream. Every micro-batch is
-merged into a log-structured table by ``foreachBatch`` (see ``pitlane.plans.deliveries``):
-the batch id names the partition it writes, so a micro-batch replayed after a restart
-rewrites the same partition, and the checkpoint records which batches are done. Live
-views are then computed from the current rows with the batch operators, so they equal
-the batch reports over the same input, however the stream was cut or restarted.
+Raw rows (or whole timing files) are read as a file stream. ``foreachBatch`` keeps every
+micro-batch in a log (see ``pitlane.plans.deliveries``): the batch id names the partition it
+writes, so a micro-batch replayed after a restart rewrites the same partition, and the
+checkpoint records which batches are done. Live views are computed from the log with the
+batch operators, so they equal the batch reports over the same input, however the stream
+was cut or restarted. Each job takes the folder that holds its log and checkpoint; called
+again with the same one, it reads only what is new.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlane import RACE_KEY
 from pitlane.operators import live as LIVE
 from pitlane.operators import positions as POS
 from pitlane.operators import standardize as STD
-from pitlane.plans.deliveries import append_batch, appended_rows, apply_batch, current_rows
-from pitlane.plans.upserts import parse_lap_delivery
+from pitlane.plans.deliveries import append_batch, delivered_rows, open_log
+from pitlane.plans.ingest import laps_from_files
 from pitlane.session import new_run_dir
-from pitlane.sources import timing_files as TF
 from pitlane.sources.archive import read_table
 
-K = RACE_KEY
 
+def stream_table(spark: SparkSession, root: str, name: str, state: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """All rows of a raw table that have arrived, after reading the new ones as a stream.
 
-def run_stream(
-    spark: SparkSession,
-    source_path: str,
-    state: str,
-    on_batch: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int = 1,
-) -> None:
-    """Read the Parquet files under ``source_path`` as a stream and hand every micro-batch
-    to ``on_batch``; runs until the available input is consumed.
-
-    Progress is checkpointed under ``state``; calling this again with the same ``state``
-    resumes after the last committed micro-batch.
+    Progress is checkpointed under ``state``; a call with the same ``state`` resumes after
+    the last committed micro-batch.
     """
-    schema = spark.read.parquet(source_path).schema
+    source = os.path.join(root, f"{name}.parquet")
+    schema = spark.read.parquet(source).schema
+    open_log(spark, state, schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source_path):
+    if os.path.isfile(source):
         # a table stored as one file: watch its folder for files of that name
-        folder, name = os.path.split(source_path)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     else:
-        stream = reader.parquet(source_path)
+        stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: append_batch(state, batch, batch_id))
         .option("checkpointLocation", os.path.join(state, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def _table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")
+    return delivered_rows(spark, state, schema)
 
 
 def stream_lap_rows(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Canonical laps kept current by a stream over the loaded ``lap_rows``: a later
     delivery of a file replaces its earlier rows."""
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, state, batch, batch_id, parse_lap_delivery)
-
-    run_stream(spark, _table_path(root, "lap_rows"), state, on_batch)
-    return current_rows(spark, state).select(*STD.LAP_COLUMNS)
+    return STD.standardize_laps(stream_table(spark, root, "lap_rows", state))
 
 
-def _live_positions(spark: SparkSession, root: str) -> DataFrame:
-    laps = stream_lap_rows(spark, root, new_run_dir(spark, "live-laps"))
+def live_lap_positions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Lap-by-lap running order over the streamed laps."""
+    laps = stream_lap_rows(spark, root, state or new_run_dir(spark, "live-laps"))
     results = STD.standardize_results(read_table(spark, root, "session_results"))
     return POS.lap_positions(laps, STD.race_roster(results))
 
 
-def live_lap_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Lap-by-lap running order over the streamed laps."""
-    return _live_positions(spark, root)
-
-
-def live_race_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+def live_race_leaderboard(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Live classification per race over the streamed laps."""
-    return LIVE.race_leaderboard(_live_positions(spark, root))
+    return LIVE.race_leaderboard(live_lap_positions(spark, root, state))
 
 
-def live_fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+def live_fastest_laps(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Each car's fastest racing lap so far over the streamed laps."""
-    return LIVE.fastest_laps(_live_positions(spark, root))
+    return LIVE.fastest_laps(live_lap_positions(spark, root, state))
 
 
-def live_weather_windows(spark: SparkSession, root: str) -> DataFrame:
+def live_weather_windows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Five-minute weather summaries per race over the streamed weather feed.
 
-    Readings are never superseded, so every micro-batch is appended; a reading that
-    arrives late simply lands in a later batch and is counted in its window.
+    Readings are never superseded; one that arrives late is counted in its own window.
     """
-    state = new_run_dir(spark, "live-weather")
+    readings = stream_table(spark, root, "weather_readings", state or new_run_dir(spark, "live-weather"))
+    return LIVE.weather_windows(STD.standardize_weather(readings))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, state, batch, batch_id, parse_weather_reading)
 
-    run_stream(spark, _table_path(root, "weather_readings"), state, on_batch)
-    return LIVE.weather_windows(appended_rows(spark, state, [*K, "source_file", "src_row"]))
-
-
-def parse_weather_reading(raw: DataFrame) -> DataFrame:
-    """Parsed weather readings that keep their ``source_file``."""
-    parsed = STD.parse_weather_rows(raw.select(*K, "source_file", "src_row", "time_utc_str", "air_temp", "track_temp"))
-    files = raw.select(*K, "src_row", "source_file").dropDuplicates([*K, "src_row"])
-    return parsed.join(files, [*K, "src_row"], "inner")
-
-
-def parse_lap_files(files: DataFrame) -> DataFrame:
-    """Canonical laps of raw lap-analysis files, keeping the file ``path``."""
-    rows = STD.by_race(TF.raw_lap_rows(files))
-    clocks = [F.col(f"s{i}_clock") for i in (1, 2, 3)]
-    parsed = STD.parse_lap_rows(rows, sector_clock=clocks)
-    usable = parsed.filter(
-        F.col("number").isNotNull() & F.col("lap_number").isNotNull() & F.col("elapsed_seconds").isNotNull()
-    )
-    return usable.select(*STD.LAP_COLUMNS, F.col("source_file").alias("path"))
-
-
-def timing_file_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def timing_file_stream_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Canonical laps kept current by a stream over raw timing-file deliveries.
 
-    Deliveries are keyed by path and ordered by ``received_at``, ties to the larger file
-    id; a later delivery replaces everything the path gave before, and an older delivery
-    arriving afterwards changes nothing.
+    A later delivery of a path replaces everything the path gave before, and an older
+    delivery arriving afterwards changes nothing.
     """
-    state = new_run_dir(spark, "live-files")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.withColumn("_order", F.struct("received_at", "file_id"))
-        apply_batch(spark, state, ordered, batch_id, parse_lap_files, file_col="path", time_col="_order")
-
-    run_stream(spark, _table_path(root, "timing_files"), state, on_batch)
-    return current_rows(spark, state, file_col="path").select(*STD.LAP_COLUMNS)
+    return laps_from_files(stream_table(spark, root, "timing_files", state or new_run_dir(spark, "live-files")))

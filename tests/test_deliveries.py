@@ -75,3 +75,32 @@ def test_adding_a_race_changes_no_other_race(spark, small_root):
         )
     alone = reports.consistency_report(spark, folder).toPandas()
     assert_same_rows(alone, full.filter(F.col("circuit") == circuit).toPandas())
+
+
+def test_deliveries_split_over_files_and_a_stop_midway(spark, small_root):
+    """A table whose deliveries are spread over several files loses no lap, also when the
+    stream reads the second half of the files later."""
+    raw = read_table(spark, small_root, "lap_rows")
+    root, state = tempfile.mkdtemp(prefix="split-laps-"), tempfile.mkdtemp(prefix="split-state-")
+    path = os.path.join(root, "lap_rows.parquet")
+    mixed = raw.withColumn("_part", F.pmod(F.xxhash64("src_row"), F.lit(2)))
+    mixed.filter("_part = 0").drop("_part").repartition(3).write.parquet(path)
+    live.stream_lap_rows(spark, root, state).count()
+    mixed.filter("_part = 1").drop("_part").repartition(3).write.mode("append").parquet(path)
+    assert_same_rows(live.stream_lap_rows(spark, root, state).toPandas(), STD.standardize_laps(raw).toPandas())
+
+
+def test_reports_see_rows_that_arrive_later(spark, small_root):
+    raw = read_table(spark, small_root, "session_results")
+    root = tempfile.mkdtemp(prefix="growing-")
+    path = os.path.join(root, "session_results.parquet")
+    raw.filter("session = 'Race'").write.parquet(path)
+    before = reports.standardize_session_results(spark, root).count()
+    raw.filter("session <> 'Race'").write.mode("append").parquet(path)
+    spark.catalog.refreshByPath(path)
+    assert reports.standardize_session_results(spark, root).count() == reports.standardize_session_results(spark, small_root).count() > before
+
+
+def test_empty_batches(spark, small_root):
+    raw = read_table(spark, small_root, "lap_rows").limit(0)
+    assert upsert_lap_deliveries_to(spark, tempfile.mkdtemp(prefix="empty-"), loaded_at_batches(raw, 3)).count() == 0

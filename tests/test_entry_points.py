@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pitlane.__main__ import main
 from pitlane.plans import reports
-from pitlane.plans.deliveries import apply_batch, current_rows
+from pitlane.plans import ingest
+from pitlane.plans.deliveries import append_batch, delivered_rows
 from pitlane.sources.archive import read_table
 from pitlane.sources.timing_files import read_timing_folder
-from pitlane.streaming.live import parse_lap_files
 from tests.compare import assert_same_rows
 
 
@@ -39,10 +39,7 @@ def test_older_file_delivery_arriving_late_changes_nothing(spark, archive_root):
     older = files.join(latest, "path").filter(F.col("_order") < F.col("m")).drop("m")
     assert older.count() > 0
     state = tempfile.mkdtemp(prefix="files-late-")
-    apply_batch(spark, state, newest, 0, parse_lap_files, file_col="path", time_col="_order")
-    apply_batch(spark, state, older, 1, parse_lap_files, file_col="path", time_col="_order")
-    from pitlane.operators.standardize import LAP_COLUMNS
-    from pitlane.plans import ingest
-
-    got = current_rows(spark, state, file_col="path").select(*LAP_COLUMNS).toPandas()
+    append_batch(state, newest, 0)
+    append_batch(state, older, 1)
+    got = ingest.laps_from_files(delivered_rows(spark, state, newest.schema)).toPandas()
     assert_same_rows(got, ingest.ingest_lap_files(spark, archive_root).toPandas())

@@ -3,6 +3,7 @@
 import pytest
 
 from pitlane.plans import ingest, reports
+from pitlane.plans.archive import CanonicalArchive
 from tests.golden import write_archive
 
 
@@ -127,12 +128,31 @@ def test_folder_of_files(spark, tmp_path):
     out = str(tmp_path / "tables")
     status = {r["kind"]: r["status"] for r in load_timing_folder(spark, str(folder), out).collect()}
     assert status == {k: "ok" for k in status} and len(status) == 7
-    laps = spark.read.parquet(out + "/laps")
-    assert laps.count() == 15
-    results = spark.read.parquet(out + "/results").filter("session = 'Race'")
+    loaded = CanonicalArchive(spark, out)
+    assert reports.standardize_lap_rows(spark, loaded).count() == 15
+    results = reports.standardize_session_results(spark, loaded).filter("session = 'Race'")
     assert sorted(r["driver_name"] for r in results.collect()) == ["Ada Stone", "Ben River", "Cy Vale", "Di Marsh"]
 
 
+def test_reports_from_loaded_files_with_other_names(spark, golden, tmp_path):
+    """Files named after a series load by pattern, and reports on them equal those on the raw tables."""
+    from pitlane.plans.ingest import load_timing_folder
+    from tests.golden import FILES
+
+    for rel, body in FILES.items():
+        target = tmp_path / "archive" / rel.replace("03_Results Race", "03_GT Trophy Race").replace("Drivers Championship", "Drivers GT Trophy")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(body, encoding="utf-8")
+    patterns = {"race_results": r"^03_GT Trophy Race ([0-9]+) Official\.csv$", "driver_standings": r"^Drivers .*\.csv$"}
+    load_timing_folder(spark, str(tmp_path / "archive"), str(tmp_path / "tables"), patterns)
+    loaded = CanonicalArchive(spark, str(tmp_path / "tables"))
+    for name in ("race_story", "consistency_report", "biggest_movers", "ultimate_lap", "weather_series", "driver_standings", "championship_commentary"):
+        report = getattr(reports, name)
+        skipped = {"src_row"}
+        rows = [sorted(tuple(str(v) for k, v in r.asDict().items() if k not in skipped) for r in report(spark, root).collect()) for root in (loaded, golden)]
+        assert rows[0] == rows[1] and rows[0], name
+
+
 def test_focus_driver_filter_and_flag(spark, golden):
     only = reports.driver_career_view(spark, golden, "Ada Stone").collect()
     assert [r["number"] for r in only] == [7]

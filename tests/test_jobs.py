@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pitlane.plans import reports
+from pitlane.plans.archive import CanonicalArchive
 from pitlane.plans.jobs import race_report_to, standardize_archive_to
 from tests.compare import assert_same_rows
 
@@ -42,4 +43,4 @@ def test_reports_from_written_canonical_tables(spark, small_root):
     standardize_archive_to(spark, small_root, out)
     for name in ("consistency_report", "race_story", "ultimate_lap", "driver_standings", "weather_series"):
         fn = getattr(reports, name)
-        assert_same_rows(fn(spark, out).toPandas(), fn(spark, small_root).toPandas())
+        assert_same_rows(fn(spark, CanonicalArchive(spark, out)).toPandas(), fn(spark, small_root).toPandas())
