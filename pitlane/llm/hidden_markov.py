@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.texts import slices, words
+from pitlane.llm.texts import mix, slices, words
 from pitlane.session import work_dir
 
 #: Words with symbols of their own, symbols for the endings of other words, and words whose counts go to all tasks.
@@ -132,12 +132,16 @@ def log_likelihoods(symbols: np.ndarray, first: np.ndarray, model: Model) -> np.
     return out
 
 
+def _segments(first: np.ndarray) -> np.ndarray:
+    """Where the segments of up to 256 tokens begin into which sequences are cut, and the end of the last one."""
+    pieces = -(-np.diff(first) // _SEGMENT)
+    cuts = np.repeat(first[:-1], pieces) + _SEGMENT * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return np.append(cuts, first[-1])
+
+
 def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch: expected starts, moves and emissions, over segments of up to 256 tokens."""
-    lengths = np.diff(first)
-    pieces = -(-lengths // _SEGMENT)
-    cuts = np.repeat(first[:-1], pieces) + _SEGMENT * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    cuts = np.append(cuts, first[-1])
+    cuts = _segments(first)
     order, active = _by_step(cuts)
     starts, k = cuts[:-1][order], len(model.start)
     forward, likely = np.empty((len(symbols), k)), np.empty((len(symbols), k))
@@ -186,19 +190,35 @@ def _expected_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(at), values.cast(pa.list_(pa.float32()))], ["row", "expected"])
 
 
-def train(documents: DataFrame, vocabulary: Vocabulary, states: int = 8, sample: int = 1500, sample_rounds: int = 15, rounds: int = 1) -> Model:
+def _segment_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """The symbols of every segment of texts, with a number that puts segments in random order."""
+    for part in slices(batches):
+        hashes, endings, first = _tokens(part.column(1))
+        symbols, cuts = _symbols(hashes, endings, shared.value)[0], _segments(first)
+        text = np.searchsorted(first, cuts[:-1], side="right") - 1
+        seed = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)[text]
+        chance = mix(seed + (cuts[:-1] - first[text]).astype(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(chance), pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(symbols.astype(np.int32)))], ["chance", "symbols"])
+
+
+def train(
+    documents: DataFrame, vocabulary: Vocabulary, states: int = 8, sample: int = 1500, segments: int = 4000, sample_rounds: int = 15, rounds: int = 1
+) -> Model:
     """Fit the model to the texts of ``documents`` (doc_id, text).
 
-    Baum-Welch starts from chance and runs ``sample_rounds`` times on the first 20,000
-    characters of about ``sample`` documents, which tells the states apart; then it runs
+    Baum-Welch starts from chance and runs ``sample_rounds`` times on up to ``segments``
+    segments of 256 tokens, drawn from anywhere in the texts of about ``sample``
+    documents, which tells the states apart; then it runs
     ``rounds`` times over all documents. Tasks send the expected counts of the symbols they
     met, which are summed by symbol, so the driver gets one row for each symbol.
     """
     spark = documents.sparkSession
     chosen = documents.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = documents.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(F.left("text", F.lit(20_000)).alias("text"))
-    hashes, endings, first = _tokens(pa.array([row["text"] for row in texts.limit(2 * sample).collect()], pa.string()))
-    symbols = _symbols(hashes, endings, vocabulary)[0]
+    texts = documents.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("seed"), "text")
+    cut = texts.mapInArrow(partial(_segment_batches, shared=spark.sparkContext.broadcast(vocabulary)), "chance long, symbols array<int>")
+    drawn = [row["symbols"] for row in cut.orderBy("chance", "symbols").limit(segments).collect()]
+    symbols = np.array([symbol for segment in drawn for symbol in segment], np.int64)
+    first = np.cumsum([0, *map(len, drawn)])
     size = ENDINGS + OWN_SYMBOLS + 1
     chance = np.random.default_rng(1)
     emits = np.bincount(symbols, minlength=size)[:, None] * chance.uniform(0.5, 1.5, (size, states))

@@ -1,10 +1,11 @@
 """Telling junk and abuse from usable documents with few or no hand-made labels.
 
 Heuristic labellers vote on every document: each looks at one sign, errs in its own way, and
-may abstain. Annotators' labels, where there are any, count as one more labeller. Expectation-maximisation over the counts of all vote patterns estimates how
-reliable each labeller is and how likely each pattern means a bad document. These posterior
-labels then train linear scorers on hashed features, which also judge documents on which
-the labellers say little.
+may abstain. Annotators' labels, where there are any, count as one more labeller.
+Expectation-maximisation over the counts of all vote patterns estimates how reliable each
+labeller is and how likely each pattern means a bad document. These posterior labels then
+train linear scorers on hashed features, which also judge documents on which the labellers
+say little.
 """
 
 from __future__ import annotations
