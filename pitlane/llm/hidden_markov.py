@@ -24,6 +24,9 @@ from pitlane.session import work_dir
 #: Words with symbols of their own, symbols for the endings of other words, and words whose counts go to all tasks.
 OWN_SYMBOLS, ENDINGS, KNOWN_WORDS = 1 << 15, 1 << 12, 1 << 18
 
+#: Training ends when a round over all documents raises the natural log likelihood by less than this a token.
+SETTLED = 5e-4
+
 _END = np.uint64(0x0E4D)
 _SEGMENT = 256
 _SLICE = 12 << 20
@@ -139,32 +142,37 @@ def _segments(first: np.ndarray) -> np.ndarray:
     return np.append(cuts, first[-1])
 
 
-def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions, over segments of up to 256 tokens."""
+def expected_counts(symbols: np.ndarray, first: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch: expected starts, moves and emissions over segments of up to 256 tokens, and the segments' log likelihood."""
     cuts = _segments(first)
     order, active = _by_step(cuts)
     starts, k = cuts[:-1][order], len(model.start)
-    forward, likely = np.empty((len(symbols), k)), np.empty((len(symbols), k))
-    state = np.repeat(model.start[None, :], len(order), axis=0)
-    for step, n in enumerate(active.tolist()):
-        at = starts[:n] + step
-        emitted = model.emits[symbols[at]]
-        state = (state[:n] if step == 0 else state[:n] @ model.moves) * emitted
-        scale = state.sum(axis=1, keepdims=True)
-        state /= scale
-        forward[at], likely[at] = state, emitted / scale
-    moves, later = np.zeros((k, k)), np.ones((len(order), k))
+    ends = np.cumsum(active)
+    begins = ends - active
+    # first all segments' first tokens, then all second ones, and so on: each step reads one run of rows
+    step = np.repeat(np.arange(len(active)), active)
+    symbols = symbols[starts[np.arange(len(step)) - begins[step]] + step]
+    likely, start, step_moves = model.emits.astype(np.float32)[symbols], model.start.astype(np.float32), model.moves.astype(np.float32)
+    forward, scales, ones = np.empty_like(likely), np.empty((len(symbols), 1), np.float32), np.ones((k, 1), np.float32)
+    state = np.repeat(start[None, :], len(order), axis=0)
+    for step, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
+        state = (state if step == 0 else state[: end - begin] @ step_moves) * likely[begin:end]
+        scales[begin:end] = state @ ones
+        state /= scales[begin:end]
+        forward[begin:end] = state
+    likely /= scales
+    moves, later = np.zeros((k, k)), np.ones((len(order), k), np.float32)
     for step in range(len(active) - 1, -1, -1):
-        at = starts[: active[step]] + step
+        begin, end = begins[step], ends[step]
         if step + 1 < len(active):
             n = active[step + 1]
-            ahead = later[:n] * likely[at[:n] + 1]
-            moves += forward[at[:n]].T @ ahead
-            later[:n] = ahead @ model.moves.T
-        forward[at] *= later[: active[step]]
-    forward /= forward.sum(axis=1, keepdims=True)
+            ahead = later[:n] * likely[end : end + n]
+            moves += forward[begin : begin + n].T @ ahead
+            later[:n] = ahead @ step_moves.T
+        forward[begin:end] *= later[: end - begin]
+    forward /= forward @ ones
     emits = np.stack([np.bincount(symbols, forward[:, s], len(model.emits)) for s in range(k)], 1)
-    return forward[starts].sum(axis=0), moves * model.moves, emits
+    return forward[: len(order)].sum(axis=0, dtype=float), moves * model.moves, emits, float(np.log(scales).sum(dtype=float))
 
 
 def _fitted(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -175,16 +183,26 @@ def _fitted(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
     return Model((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
+def _symbol_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Each text's symbols, two bytes each."""
+    for part in slices(batches):
+        hashes, endings, first = _tokens(part.column(0))
+        symbols = _symbols(hashes, endings, shared.value)[0].astype(np.uint16)
+        buffers = [None, pa.py_buffer((2 * first).astype(np.int32)), pa.py_buffer(symbols)]
+        yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)], ["symbols"])
+
+
 def _expected_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    vocabulary, model = shared.value
+    model = shared.value
     k = len(model.start)
     sums = None
-    for part in slices(batches):
-        hashes, endings, first = _tokens(part.column(0))
-        counts = expected_counts(_symbols(hashes, endings, vocabulary)[0], first, model)
+    for part in slices(batches, "symbols", limit=2 << 20):
+        texts = part.column(0).to_pylist()
+        first = np.cumsum([0, *map(len, texts)]) // 2
+        counts = expected_counts(np.frombuffer(b"".join(texts), np.uint16), first, model)
         sums = counts if sums is None else tuple(a + b for a, b in zip(sums, counts))
     if sums is not None:
-        rows = np.concatenate([sums[0][None, :], sums[1], sums[2]])
+        rows = np.concatenate([np.full((1, k), sums[3] / k), sums[0][None, :], sums[1], sums[2]])
         at = np.flatnonzero(rows.sum(axis=1))
         values = pa.FixedSizeListArray.from_arrays(pa.array(rows[at].ravel().astype(np.float32)), k)
         yield pa.RecordBatch.from_arrays([pa.array(at), values.cast(pa.list_(pa.float32()))], ["row", "expected"])
@@ -202,20 +220,22 @@ def _segment_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.R
 
 
 def train(
-    documents: DataFrame, vocabulary: Vocabulary, states: int = 8, sample: int = 1500, segments: int = 4000, sample_rounds: int = 15, rounds: int = 1
+    documents: DataFrame, vocabulary: Vocabulary, states: int = 8, sample: int = 1500, segments: int = 4000, sample_rounds: int = 15, settled: float = SETTLED
 ) -> Model:
     """Fit the model to the texts of ``documents`` (doc_id, text).
 
     Baum-Welch starts from chance and runs ``sample_rounds`` times on up to ``segments``
     segments of 256 tokens, drawn from anywhere in the texts of about ``sample``
-    documents, which tells the states apart; then it runs
-    ``rounds`` times over all documents. Tasks send the expected counts of the symbols they
-    met, which are summed by symbol, so the driver gets one row for each symbol.
+    documents, which tells the states apart. From there it runs over all documents until a
+    round raises their log likelihood by less than ``settled`` a token. Tasks send the
+    expected counts of the symbols they met, which are summed by symbol, so the driver gets
+    one row for each symbol.
     """
     spark = documents.sparkSession
     chosen = documents.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    vocabulary = spark.sparkContext.broadcast(vocabulary)
     texts = documents.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("seed"), "text")
-    cut = texts.mapInArrow(partial(_segment_batches, shared=spark.sparkContext.broadcast(vocabulary)), "chance long, symbols array<int>")
+    cut = texts.mapInArrow(partial(_segment_batches, shared=vocabulary), "chance long, symbols array<int>")
     drawn = [row["symbols"] for row in cut.orderBy("chance", "symbols").limit(segments).collect()]
     symbols = np.array([symbol for segment in drawn for symbol in segment], np.int64)
     first = np.cumsum([0, *map(len, drawn)])
@@ -224,14 +244,19 @@ def train(
     emits = np.bincount(symbols, minlength=size)[:, None] * chance.uniform(0.5, 1.5, (size, states))
     model = _fitted(np.ones(states), 1.0 + 50 * states * np.eye(states), emits)
     for _ in range(sample_rounds if len(symbols) else 0):
-        model = _fitted(*expected_counts(symbols, first, model))
-    for _ in range(rounds):
-        shared = spark.sparkContext.broadcast((vocabulary, model))
-        rows = documents.select("text").mapInArrow(partial(_expected_batches, shared=shared), "row long, expected array<float>")
+        model = _fitted(*expected_counts(symbols, first, model)[:3])
+    work_dir(spark)
+    known = documents.select("text").mapInArrow(partial(_symbol_batches, shared=vocabulary), "symbols binary").checkpoint()
+    before, gain = -np.inf, np.inf
+    while gain > settled:
+        shared = spark.sparkContext.broadcast(model)
+        rows = known.mapInArrow(partial(_expected_batches, shared=shared), "row long, expected array<float>")
         sums = rows.groupBy("row").agg(*(F.sum(F.get("expected", F.lit(s))).alias(f"s{s}") for s in range(states))).toPandas()
-        table = np.zeros((1 + states + size, states))
+        table = np.zeros((2 + states + size, states))
         table[sums["row"].to_numpy(np.int64)] = sums.drop(columns="row").to_numpy(np.float64)
-        model = _fitted(table[0], table[1 : 1 + states], table[1 + states :])
+        model = _fitted(table[1], table[2 : 2 + states], table[2 + states :])
+        likelihood = table[0].sum() / max(table[2 + states :].sum(), 1.0)
+        before, gain = likelihood, likelihood - before
     return model
 
 

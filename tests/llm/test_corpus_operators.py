@@ -295,6 +295,20 @@ def test_language_model_beats_word_counts_on_new_texts(spark, documents, rows, n
     assert hidden_markov.score_documents(documents, nothing).filter("n_known > 0").count() == 0
 
 
+def test_training_goes_on_over_all_documents_until_it_settles(spark):
+    chance = random.Random(2)
+    tongues = [[f"{letter}{k}" for k in range(200)] for letter in "pqrs"]
+    texts = [" ".join(word for _ in range(20) for word in chance.choices(chance.choice(tongues), k=10)) for _ in range(1000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = hidden_markov.build_vocabulary(hidden_markov.count_words(table))
+    model = hidden_markov.train(table, vocabulary, states=4, sample=3)
+    hashes, endings, first = hidden_markov._tokens(table.toArrow().column("text").combine_chunks())
+    symbols = hidden_markov._symbols(hashes, endings, vocabulary)[0]
+    further = hidden_markov._fitted(*hidden_markov.expected_counts(symbols, first, model)[:3])
+    before, after = (hidden_markov.log_likelihoods(symbols, first, x).sum() / len(symbols) for x in (model, further))
+    assert after - before < 0.001
+
+
 def test_quality_scores_on_held_out_documents(spark, documents, nothing):
     chance = random.Random(6)
     nouns = [f"{a}{b}{c}" for a in "brmst" for b in ("ive", "oa", "ai") for c in ("r", "n", "ling", "t")]
