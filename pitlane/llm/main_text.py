@@ -40,6 +40,8 @@ _INLINE = {
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
+#: What can stand in a head; anything else ends an open one, whose end tag may be left out.
+_IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _LISTS = {"ul", "ol", "dl", "table", "select"}
 
 
@@ -69,6 +71,8 @@ def parse(page: str) -> tuple[list[Element], list[int]]:
 
     def add(text: str, place: int) -> None:
         if text:
+            if open_[-1][0] == "head" and not text.isspace():
+                open_.pop()
             if open_[-1][0] in ("html", "body") and not text.isspace():  # a paragraph without a tag
                 elements.append(Element("p", open_[-1][1]))
                 open_.append(("p", len(elements) - 1))
@@ -106,7 +110,7 @@ def parse(page: str) -> tuple[list[Element], list[int]]:
                     in_link = 0
                     break
             continue
-        if open_[-1][0] == "p":
+        if open_[-1][0] == "p" or open_[-1][0] == "head" and tag not in _IN_HEAD:
             open_.pop()
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth][0] in _ENDS.get(tag, ()):

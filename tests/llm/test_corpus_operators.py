@@ -366,6 +366,15 @@ def test_main_text_of_a_layout_that_is_not_among_the_labelled_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head():
+    model, body = main_text.train(), '<div class="post"><h1>Bikes</h1><p>A first paragraph about bikes and roads.</p></div>'
+    head = "<!doctype html><html><head><meta charset=utf-8><title>Site</title><style>p {}</style><template><p>Not shown</p></template>"
+    expected = "Bikes\nA first paragraph about bikes and roads."
+    for page in (f"{head}</head><body>{body}</body></html>", f"{head}<body>{body}</body></html>", f"{head}\n{body}"):
+        assert main_text.main_text(page, model) == expected
+    assert main_text.main_text(f"{head}Plain text <b>without</b> a tag.", model) == "Plain text without a tag."
+
+
 def test_marginals_equal_enumeration():
     model = main_text.train()
     elements, _ = main_text.parse("<div class='post'><p>Some words in a paragraph.</p><ul><li><a>link</a></li></ul></div>")
