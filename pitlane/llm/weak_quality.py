@@ -32,13 +32,40 @@ JUNK_SIGNS = {
     "words met before, in texts of some length": (0.80, 0.90),
 }
 
-#: Groups of abusive English words; a labeller votes bad if one of its words occurs, else good, and abstains on other languages.
+#: Abusive words by kind and language. There is a labeller for each list: it votes bad if one of its words occurs, else good on
+#: texts in its language, and abstains on others. A word stands in one list only, and new ones must not be harmless in another language.
 ABUSE = {
-    "stupidity": "idiot idiots moron morons stupid dumb dumbass imbecile cretin dimwit halfwit retard retarded",
-    "contempt": "loser losers scum clown clowns trash garbage vermin filth pig pigs bastard bitch asshole jerk creep",
-    "disgust": "pathetic worthless disgusting useless repulsive revolting despicable hideous",
+    "stupidity": {
+        "en": "idiot idiots moron morons stupid dumb dumbass imbecile cretin dimwit halfwit retard retarded",
+        "de": "dumm dumme dummer dummkopf dummköpfe trottel vollidiot vollidioten idioten schwachkopf blöd blöde blödmann volldepp hirnlos",
+        "fr": "idiote idiotes stupide stupides débile débiles crétin crétins crétine abruti abrutie abrutis imbécile imbéciles",
+        "es": "idiota idiotas estúpido estúpida estúpidos estúpidas imbécil tonta tontos tarado tarada gilipollas cretino",
+    },
+    "contempt": {
+        "en": "loser losers scum clown clowns trash garbage vermin filth pig pigs bastard bitch asshole jerk creep",
+        "de": "abschaum arschloch arschlöcher miststück schwein schweine drecksau dreckskerl wichser hurensohn schlampe versager ungeziefer",
+        "fr": "connard connards connasse salaud salauds salope salopes raclure enfoiré enfoirés pourriture racaille vermine",
+        "es": "escoria cabrón cabrones cabrona puta hijoputa perdedor perdedora perdedores payaso payasos cerdo cerdos malnacido",
+    },
+    "disgust": {
+        "en": "pathetic worthless disgusting useless repulsive revolting despicable hideous",
+        "de": "erbärmlich erbärmliche erbärmlicher wertlos wertlose widerlich widerliche widerlicher ekelhaft ekelhafte abscheulich",
+        "fr": "pathétique pathétiques minable minables dégoûtant dégoûtante répugnant répugnante écœurant méprisable méprisables",
+        "es": "patético patética patéticos asqueroso asquerosa asquerosos repugnante repugnantes despreciable despreciables inútil inútiles",
+    },
 }
 
+#: Frequent words that tell a text's language.
+_FREQUENT = {
+    "en": "the and of to in is that it was for with",
+    "de": "der die und das den von zu mit sich ist",
+    "fr": "le les des et une du est dans pour au",
+    "es": "el los las y una del es por con para",
+}
+
+#: How many labellers of abuse there are.
+_ABUSE_LABELLERS = len(ABUSE) * len(_FREQUENT)
+
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"!#$%&*+/<=>@[\\]^_`{|}~")] = True
 _KINDS = np.full(256, 3, np.uint8)  # other ASCII marks
@@ -48,8 +75,6 @@ _KINDS[0x80:] = 2
 _KINDS[list(b"0123456789")] = 4
 _KINDS[_SYMBOLS] = 5
 
-_ENGLISH = "the and of to in is that it was for with"
-
 #: The labellers' thresholds are strict: of good documents, each calls at most this share bad.
 FALSE_ALARMS = 0.002
 
@@ -107,20 +132,35 @@ def _names(group: str) -> np.ndarray:
     return words(pa.array([group]), LETTERS_AND_DIGITS).hashes()
 
 
+_KINDS_OF_ABUSE = [np.sort(_names(" ".join(groups.values()))) for groups in ABUSE.values()]
+_TELLING = np.unique(np.concatenate([*_KINDS_OF_ABUSE, _names(" ".join(_FREQUENT.values()))]))
+
+
+def _places(names: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Where the words are that stand in a sorted list."""
+    return np.flatnonzero(listed[np.minimum(np.searchsorted(listed, names), len(listed) - 1)] == names)
+
+
+def _abuse_votes(plain: Words, names: np.ndarray) -> np.ndarray:
+    """A vote of each labeller (row) on each document, as in ``_junk_votes``."""
+    at = _places(names, _TELLING)
+    names, document, n = names[at], plain.document_of_word()[at], len(plain.first) - 1
+    met = lambda group: np.bincount(document[np.isin(names, _names(group))], minlength=n)
+    silent = {language: np.where(met(group) >= np.maximum(0.05 * np.diff(plain.first), 1), 1, 0) for language, group in _FREQUENT.items()}
+    return np.array([np.where(met(group) > 0, 2, silent[language]) for groups in ABUSE.values() for language, group in groups.items()])
+
+
 def _patterns(votes: np.ndarray) -> np.ndarray:
     """The votes on each document as the digits of one number to the base 3."""
     return (votes * 3 ** np.arange(len(votes))[:, None]).sum(axis=0)
 
 
 def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    abusive, english = [_names(group) for group in ABUSE.values()], _names(_ENGLISH)
     for part in slices(batches):
         found = words(part.column(1))
         plain = words(part.column(1), LETTERS_AND_DIGITS, lower=True)
-        names = plain.hashes()
-        silent = np.where(_per_text(plain, np.isin(names, english)) >= 0.05 * np.diff(plain.first), 1, 0)
-        abuse = np.array([np.where(_per_text(plain, np.isin(names, group)) > 0, 2, silent) for group in abusive])
-        columns = [pa.array(_patterns(x).astype(np.int64)) for x in (_junk_votes(found, found.hashes()), abuse)]
+        votes = _junk_votes(found, found.hashes()), _abuse_votes(plain, plain.hashes())
+        columns = [pa.array(_patterns(x).astype(np.int64)) for x in votes]
         yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "junk", "abuse"])
 
 
@@ -172,9 +212,9 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             long = length > k
             features.append(mix(begin[long] * np.uint64(8) + np.uint64(k)))
             owners.append(document[long])
-    for k, group in enumerate(ABUSE.values()):
-        # four times the weight of a word, so that few examples suffice to learn it
-        abusive = np.repeat(np.unique(document[np.isin(names, _names(group))]), 4)
+    for k, listed in enumerate(_KINDS_OF_ABUSE):
+        # four times the weight of a word, so that few examples suffice to learn it, in any language
+        abusive = np.repeat(np.unique(document[_places(names, listed)]), 4)
         features.append(mix(np.full(len(abusive), k, np.uint64)))
         owners.append(abusive)
     owner, feature = np.concatenate(owners), (np.concatenate(features) % np.uint64(WORD_FEATURES)).astype(np.int64)
@@ -248,15 +288,20 @@ def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample:
     if labels is not None:
         vote = lambda bad: F.when(bad, 2).when(~bad, 1).otherwise(0)
         marks = labels.groupBy("doc_id").agg(F.max(vote(F.col("quality") == 0)).alias("is_junk"), F.max(vote(F.col("toxic") == 1)).alias("is_abuse"))
-        add = lambda name, units: F.col(name) + F.coalesce(f"is_{name}", F.lit(0)) * 3 ** len(units)
-        votes = votes.join(marks, "doc_id", "left").select("doc_id", add("junk", JUNK_SIGNS).alias("junk"), add("abuse", ABUSE).alias("abuse")).checkpoint()
-    likely, chosen = {}, []
-    for name, labellers in (("junk", len(JUNK_SIGNS) + 1), ("abuse", len(ABUSE) + 1)):
+        add = lambda name, labellers: F.col(name) + F.coalesce(f"is_{name}", F.lit(0)) * 3**labellers
+        votes = votes.join(marks, "doc_id", "left").select("doc_id", add("junk", len(JUNK_SIGNS)).alias("junk"), add("abuse", _ABUSE_LABELLERS).alias("abuse")).checkpoint()
+    likely, chosen, silent = {}, [], {"junk": [0]}
+    for name, labellers in (("junk", len(JUNK_SIGNS) + 1), ("abuse", _ABUSE_LABELLERS + 1)):
         counts = {row[name]: row["count"] for row in votes.groupBy(name).count().collect()}  # at most 3 ** labellers rows
-        likely[name] = posteriors(counts, labellers)
+        likely[name] = posteriors(counts | {0: counts.get(0, 0)}, labellers) if counts else {0: 0.5}
+        if name == "abuse":
+            # good votes that hardly move the odds, as those of labellers whose words don't occur in the corpus, tell as little as none
+            odds = lambda pattern: np.log(np.clip(likely[name][pattern], 1e-9, None) / np.clip(1 - likely[name][pattern], 1e-9, None))
+            good_only = [pattern for pattern in likely[name] if all(pattern // 3**k % 3 < 2 for k in range(labellers))]
+            silent[name] = [pattern for pattern in good_only if abs(odds(pattern) - odds(0)) < 1]
         bad = F.exists(F.array(*(F.lit(3**k) for k in range(labellers))), lambda unit: F.floor(F.col(name) / unit) % 3 == 2)
         for side in (bad, ~bad):
-            chosen.append(votes.filter(side & (F.col(name) > 0)).dropna(subset=["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 4))
+            chosen.append(votes.filter(side & ~F.col(name).isin(silent[name])).dropna(subset=["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 4))
     picked = chosen[0].union(chosen[1]).union(chosen[2]).union(chosen[3]).dropDuplicates(["doc_id"])
     features = rows.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").mapInArrow(
         _feature_batches, f"doc_id {kind}, shapes array<long>, shares array<double>, words array<int>"
@@ -266,8 +311,7 @@ def train_scorers(documents: DataFrame, labels: DataFrame | None = None, sample:
     owner = lambda name: np.repeat(np.arange(table.num_rows, dtype=np.int32), [len(x) for x in table.column(name)])
     target = lambda name: np.array([likely[name][x] for x in table.column(name).to_pylist()])
     junk = fit_scorer(owner("shapes"), flat("shapes"), flat("shares"), target("junk"), SHAPES, 1e-5)
-    # documents on which every labeller abstains tell nothing about abuse
-    told = table.column("abuse").to_numpy() > 0
+    told = ~np.isin(table.column("abuse").to_numpy(), silent["abuse"])
     row = np.cumsum(told) - 1
     document, feature = owner("words"), flat("words")
     kept = told[document]

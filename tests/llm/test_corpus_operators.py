@@ -336,6 +336,24 @@ def test_quality_scores_on_held_out_documents(spark, documents, nothing):
     assert weak_quality.score_quality(nothing).count() == 0
 
 
+def test_abuse_is_found_in_each_language_without_labels(spark):
+    chance = random.Random(4)
+    frequent = {"en": "the of and", "de": "der und die", "fr": "les des une", "es": "los las una"}
+    insults = {"en": "idiot scum pathetic", "de": "Dummkopf Abschaum erbärmlich", "fr": "abruti connard minable", "es": "estúpido escoria asqueroso"}
+
+    def text(language, abusive):
+        nouns = [f"{language}{k}" for k in range(80)]
+        words = [chance.choice([*frequent[language].split(), *nouns]) if k % 3 else chance.choice(frequent[language].split()) for k in range(60)]
+        return " ".join(words + insults[language].split() * abusive)
+
+    kinds = [(chance.choice(list(frequent)), chance.random() < 0.2) for _ in range(800)]
+    table = spark.createDataFrame([(k, text(*kind)) for k, kind in enumerate(kinds)], "doc_id long, text string")
+    kept = {r.doc_id: r.keep for r in weak_quality.score_quality(table).collect()}
+    for language in frequent:
+        own = [kept[k] != abusive for k, (other, abusive) in enumerate(kinds) if other == language]
+        assert sum(own) >= 0.98 * len(own)
+
+
 def test_token_counts_follow_edits_exactly(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counter, chance = token_counts.TokenCounter(path), random.Random(3)
