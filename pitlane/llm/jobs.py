@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm import decontaminate, hidden_markov, main_text, packing, repeats, sharding, simhash, weak_quality
+from pitlane.llm import decontaminate, hidden_markov, licenses, main_text, packing, repeats, sharding, simhash, source_divergence, weak_quality
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +73,24 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(table(spark, root, "pages"))
+
+
+def audit_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each language's sources differ in their words, and the terms that each source overuses."""
+    return source_divergence.source_divergence(table(spark, root, "documents"), min_documents=3, top=200)
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names, where their notices stand, and how much they restrict its use.
+
+    ``score`` is the strictest notice's restriction, 0 where there is none.
+    """
+    found = licenses.find_licenses(table(spark, root, "documents"))
+    base = F.filter("notices", lambda notice: notice["base"])
+    names = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda notice: notice["label"]))), ",")
+    starts = F.transform(base, lambda notice: notice["at"])
+    strictest = F.array_max(F.transform("notices", lambda notice: notice["restriction"]))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        names(base).alias("base_labels"), names(F.col("notices")).alias("labels"), F.coalesce(strictest, F.lit(0.0)).alias("score"), "notices",
+    )
