@@ -19,20 +19,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.numbering import numbered
-from pitlane.llm.texts import slices
+from pitlane.llm.texts import Words, slices, words
 from pitlane.session import work_dir
 
 #: A kind of sequence: how many there are, and its pieces as (length, pieces of that length).
 Pattern = tuple[int, list[tuple[int, int]]]
 
-_REMEMBERED = 500_000
+#: Bytes that belong to words here: all but spaces and line ends.
+_IN_WORDS = np.ones(256, bool)
+_IN_WORDS[[0x20, 0x0A]] = False
 
+#: Letters, and punctuation that tokenizers part from a letter before it.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(0x61, 0x7B)]] = True
+_MARK[[*b',.;:!?)"']] = True
 
-class _Encoded(dict):
-    """The little-endian 32-bit token ids of words, remembered for the latest texts.
+#: Token ids kept for words of earlier texts, four bytes each.
+_REMEMBERED = 1 << 21
 
-    New words are encoded a hundred at a time, parted by a special token, which costs
-    less than a call for each.
+
+def _units(texts: pa.Array) -> Words:
+    """Words with A-Z as a-z, cut between a letter and a punctuation mark, so that few different ones remain."""
+    found = words(texts, _IN_WORDS, lower=True)
+    cuts = np.flatnonzero(_LETTER[found.data[:-1]] & _MARK[found.data[1:]]) + 1
+    cuts = cuts[~np.isin(cuts, found.texts)]
+    starts, ends = (np.sort(np.concatenate([side, cuts]), kind="stable") for side in (found.starts, found.ends))
+    return Words(found.data, found.inside, found.texts, starts, ends, np.searchsorted(starts, found.texts))
+
+
+class _Encoded:
+    """The token ids of words: those of word ``i`` of ``names`` (sorted hashes) are ``ids[first[i]:first[i] + count[i]]``.
+
+    New words are encoded a hundred at a time, which costs less than a call for each.
+    Those made of letters are parted by a punctuation mark, others by a special token.
     """
 
     def __init__(self, path: str):
@@ -41,56 +60,85 @@ class _Encoded(dict):
         self.tokenizer = Tokenizer.from_file(path)
         special = [(token.content, number) for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special]
         self.mark, self.mark_id = special[-1] if special else (None, None)
+        self.comma = self._encode(",").tolist()
+        self.forget()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def __missing__(self, word: str) -> bytes:
-        return self._ids(word).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self and len(word) < 64 and self.mark and self.mark not in word]
-        if len(self) + len(new) > _REMEMBERED:
-            self.clear()
-            new = [word for word in words if len(word) < 64 and self.mark and self.mark not in word]
-        for at in range(0, len(new), 100):
-            block = new[at : at + 100]
-            ids = self._ids(self.mark.join(block))
-            ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(block, ends, strict=True):
-                self[word] = raw[4 * begin : 4 * end]
-                begin = end + 1
+    def forget(self) -> None:
+        self.names, self.first, self.count, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-_encoded = lru_cache(maxsize=1)(_Encoded)
+    def _encode_all(self, words: list[str]) -> list[np.ndarray]:
+        out: list[np.ndarray] = [np.empty(0, "<u4")] * len(words)
+        short = [i for i, word in enumerate(words) if len(word) < 64]
+        letters = [i for i in short if len(self.comma) == 1 and words[i].isalpha()]
+        others = [i for i in set(short).difference(letters) if self.mark and self.mark not in words[i]]
+        for i in set(range(len(words))).difference(letters, others):
+            out[i] = self._encode(words[i])
+        for chosen, mark, mark_id in ((letters, ",", self.comma[0]), (others, self.mark, self.mark_id)):
+            for at in range(0, len(chosen), 100):
+                block = chosen[at : at + 100]
+                ids = self._encode(mark.join([words[i] for i in block]))
+                begin = 0
+                for i, end in zip(block, [*np.flatnonzero(ids == mark_id).tolist(), len(ids)], strict=True):
+                    out[i] = ids[begin:end]
+                    begin = end + 1
+        return out
+
+    def learn(self, found: Words, names: np.ndarray) -> np.ndarray:
+        """The place of each word of ``found`` in ``self.names``, after encoding the new ones."""
+        if len(self.ids) > _REMEMBERED:
+            self.forget()
+        different, at, which = np.unique(names, return_index=True, return_inverse=True)
+        new = ~np.isin(different, self.names, assume_unique=True)
+        if new.any():
+            spans = zip(found.starts[at[new]].tolist(), found.ends[at[new]].tolist())
+            ids = self._encode_all([found.data[a:b].tobytes().decode() for a, b in spans])
+            count = np.array([len(own) for own in ids])
+            first = np.cumsum(count) - count + len(self.ids)
+            order = np.argsort(every := np.concatenate([self.names, different[new]]))
+            self.names = every[order]
+            self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
+            self.ids = np.concatenate([self.ids, *ids])
+        return np.searchsorted(self.names, different)[which]
+
+
+_encoded = lru_cache(maxsize=1)(_Encoded)  # for all tasks of a Python worker
 
 
 def _piece_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoded, end = _encoded(tokenizer), np.array([end_id], "<u4").tobytes()
-    for part in slices(batches):
-        rows, pieces, starts, lengths, sums = [], [], [], [], []
-        texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
-        encoded.learn(set().union(*texts))
-        for row, parts in enumerate(texts):
-            ids = b"".join(map(encoded.__getitem__, parts)) + end
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                own = ids[at : at + 4 * capacity]
-                rows.append(row)
-                pieces.append(piece)
-                starts.append(at // 4)
-                lengths.append(len(own) // 4)
-                sums.append(zlib.crc32(own))
-        yield pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
-            ["doc_id", "piece", "start", "length", "ids_crc32"],
-        )
+    encoded = _encoded(tokenizer)
+    for part in slices(batches, limit=1 << 20):
+        found = _units(part.column(1))
+        word = encoded.learn(found, found.hashes())
+        # every text's ids one after the other, each followed by end_id
+        count = encoded.count[word]
+        until = np.cumsum(count) + found.document_of_word()
+        ends = np.concatenate([[0], np.cumsum(count)])[found.first[1:]] + np.arange(part.num_rows)
+        ids = np.full(int(count.sum()) + part.num_rows, end_id, "<u4")
+        inside = np.ones(len(ids), bool)
+        inside[ends] = False
+        source = np.repeat(encoded.first[word] - (until - count), count)
+        ids[inside] = encoded.ids[source + np.flatnonzero(inside)]
+        length = np.diff(ends, prepend=-1)
+        pieces = -(-length // capacity)
+        row = np.repeat(np.arange(part.num_rows), pieces)
+        piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        start = piece * capacity
+        begin = (ends - length + 1)[row] + start
+        own = np.minimum(length[row] - start, capacity)
+        raw = memoryview(ids).cast("B")
+        sums = [zlib.crc32(raw[4 * a : 4 * (a + n)]) for a, n in zip(begin.tolist(), own.tolist())]
+        columns = [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(own), pa.array(sums, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
 def document_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """The token ids of every document, then ``end_id``, cut where they exceed ``capacity``.
 
-    ``tokenizer`` is a tokenizer file whose pre-tokenizer parts words at white space. Null
+    ``tokenizer`` is a tokenizer file that folds case and whose pre-tokenizer parts words at
+    white space and letters from punctuation marks after them. Null
     texts count as empty and give one piece that holds only ``end_id``.
     """
     rows = documents.select("doc_id", "text")
