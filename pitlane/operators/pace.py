@@ -100,7 +100,7 @@ def fastest_race_lap(results: DataFrame) -> DataFrame:
     best = race.groupBy(*K).agg(
         F.min_by(
             F.struct("number", "driver_name", F.col("race_time").alias("lap_time")),
-            F.struct("race_time", "number"),
+            F.struct(F.round("race_time", 6), "number"),
         ).alias("b")
     )
     return best.select(*K, "b.number", "b.driver_name", "b.lap_time")

@@ -145,3 +145,26 @@ def pit_stop_summary(positions: DataFrame) -> DataFrame:
         F.min(F.when(is_pit, F.col("lap_number"))).alias("first_pit_lap"),
         F.coalesce(F.sum(lost), F.lit(0)).cast("bigint").alias("places_lost"),
     )
+
+
+def overtake_log(positions: DataFrame) -> DataFrame:
+    """Every change of order between two cars from one lap to the next.
+
+    A car passes another one on a lap if it was behind it at the end of the lap before and is
+    ahead now; only laps that both recorded are compared. Each lap of a race is one row that
+    holds its cars, and only the pairs that changed places leave it.
+    """
+    lap = positions.groupBy(*K, "number", "lap_number").agg(F.min(F.struct("position", "src_row", "driver_name", "pit_time")).alias("lap"))
+    before = F.lag(F.struct("lap_number", "lap.position")).over(Window.partitionBy(*K, "number").orderBy("lap_number"))
+    moved = lap.withColumn("before", before).filter(F.col("before.lap_number") == F.col("lap_number") - 1)
+    car = F.struct("number", "lap.driver_name", "lap.position", F.col("before.position").alias("before"), (F.col("lap.pit_time") > 0).alias("in_pits"))
+    field = moved.groupBy(*K, "lap_number").agg(F.collect_list(car).alias("cars"))
+
+    def passes(by: F.Column) -> F.Column:
+        passed = F.filter("cars", lambda other: (other["before"] < by["before"]) & (other["position"] > by["position"]))
+        return F.transform(passed, lambda other: F.struct(
+            by["number"].alias("number"), by["driver_name"].alias("driver_name"), other["number"].alias("passed_number"),
+            other["driver_name"].alias("passed_driver"), by["position"].alias("position"), other["in_pits"].alias("in_pits"),
+        ))
+
+    return field.select(*K, "lap_number", F.inline(F.flatten(F.transform("cars", passes))))

@@ -3,7 +3,9 @@ used for selection, and the match of driver names to photo files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane import RACE_KEY
@@ -109,3 +111,51 @@ def driver_circuit_form(roster: DataFrame, movers: DataFrame) -> DataFrame:
         F.avg(pos).alias("avg_finish"),
         F.avg("positions_gained").alias("avg_gained"),
     )
+
+
+def report_display_order(pace: DataFrame, movers: DataFrame, consistency: DataFrame, ultimate: DataFrame) -> DataFrame:
+    """The place of every car in each race chart, by the value that the chart sorts by.
+
+    Values are compared at 6 decimal places, ties go by driver name and then by number, so
+    the places of a chart are exactly 1 to n.
+    """
+    car = [*K, "number", "driver_name"]
+    values = {
+        "pace": pace.groupBy(*car).agg(F.min("lap_time").alias("sort_value")),
+        "movers": movers.select(*car, F.col("positions_gained").cast("double").alias("sort_value")),
+        "consistency": consistency.select(*car, F.col("median_lap").alias("sort_value")),
+        "sectors": ultimate.groupBy(*car).agg(F.min("total_theory").alias("sort_value")),
+    }
+    order = Window.partitionBy(*K).orderBy(F.round("sort_value", 6), "driver_name", "number")
+    charts = [
+        rows.select(*K, F.lit(chart).alias("chart"), "number", "driver_name", "sort_value", F.row_number().over(order).cast("bigint").alias("display_order"))
+        for chart, rows in values.items()
+    ]
+    return reduce(DataFrame.unionByName, charts)
+
+
+def driver_head_to_head(cars: DataFrame, consistency: DataFrame) -> DataFrame:
+    """Season totals of every two car numbers that met in a race.
+
+    ``cars`` has a row for each entered car with its finishing and qualifying positions. A
+    race is one row that holds its field, so its pairs are formed in place; what leaves a task
+    is already summed up by season and pair.
+    """
+    timed = cars.join(consistency.select(*K, "number", "median_lap"), [*K, "number"], "left")
+    car = F.struct("number", "pos_num", "quali_pos", "median_lap")
+    races = timed.groupBy(*K).agg(F.collect_list(car).alias("cars"))
+
+    def duels(a: F.Column) -> F.Column:
+        return F.transform(F.filter("cars", lambda b: b["number"] > a["number"]), lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    pairs = races.select("season", F.inline(F.flatten(F.transform("cars", duels))))
+    last = F.lit(2**62)
+    finish = {side: F.coalesce(f"{side}.pos_num", last) for side in "ab"}
+    return pairs.groupBy("season", F.col("a.number").alias("number_a"), F.col("b.number").alias("number_b")).agg(
+        F.count("*").alias("races"),
+        F.count_if(finish["a"] < finish["b"]).alias("a_ahead"),
+        F.count_if(finish["b"] < finish["a"]).alias("b_ahead"),
+        F.count_if(F.col("a.quali_pos") < F.col("b.quali_pos")).alias("a_quali_ahead"),
+        F.count_if(F.col("b.quali_pos") < F.col("a.quali_pos")).alias("b_quali_ahead"),
+        F.avg(F.col("a.median_lap") - F.col("b.median_lap")).alias("pace_gap"),
+    )

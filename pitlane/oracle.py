@@ -24,9 +24,9 @@ ORACLE_SQL = {
     "race_roster": L.RACE_ROSTER_SQL,
     "session_times_wide": P.SESSION_TIMES_WIDE_SQL,
     "pace_evolution": P.PACE_EVOLUTION_SQL,
-    "pace_degradation": P.PACE_DEGRADATION_SQL,
+    "pace_degradation": P.REISSUED_PACE_DEGRADATION_SQL,
     "biggest_movers": P.BIGGEST_MOVERS_SQL,
-    "fastest_race_lap": P.FASTEST_RACE_LAP_SQL,
+    "fastest_race_lap": P.REISSUED_FASTEST_RACE_LAP_SQL,
     "top_mover": P.TOP_MOVER_SQL,
     "pace_range": P.PACE_RANGE_SQL,
     "qualifying_gap_to_pole": P.QUALIFYING_GAP_TO_POLE_SQL,
@@ -37,6 +37,7 @@ ORACLE_SQL = {
     "lap_gap_to_leader": POS.LAP_GAP_TO_LEADER_SQL,
     "position_changes": POS.POSITION_CHANGES_SQL,
     "laps_led": POS.LAPS_LED_SQL,
+    "overtake_log": POS.OVERTAKE_LOG_SQL,
     "pit_stop_summary": POS.PIT_STOP_SUMMARY_SQL,
     "clean_laps": L.CLEAN_LAPS_SQL,
     "consistency_report": L.CONSISTENCY_REPORT_SQL,
@@ -48,7 +49,7 @@ ORACLE_SQL = {
     "ultimate_lap": S.ULTIMATE_LAP_SQL,
     "lap_execution": S.LAP_EXECUTION_SQL,
     "sector_leaders": S.SECTOR_LEADERS_SQL,
-    "field_theoretical_best": S.FIELD_THEORETICAL_BEST_SQL,
+    "field_theoretical_best": S.REISSUED_FIELD_THEORETICAL_BEST_SQL,
     "weather_series": W.WEATHER_SERIES_SQL,
     "race_conditions_pace": W.RACE_CONDITIONS_PACE_SQL,
     "circuit_season_pace": W.CIRCUIT_SEASON_PACE_SQL,
@@ -63,6 +64,8 @@ ORACLE_SQL = {
     "driver_race_summary": SUM.DRIVER_RACE_SUMMARY_SQL,
     "driver_career_view": SUM.DRIVER_RACE_SUMMARY_SQL,
     "report_value_labels": SUM.REPORT_VALUE_LABELS_SQL,
+    "report_display_order": SUM.REPORT_DISPLAY_ORDER_SQL,
+    "driver_head_to_head": SUM.DRIVER_HEAD_TO_HEAD_SQL,
     "sector_consistency": SUM.SECTOR_CONSISTENCY_SQL,
     "driver_circuit_form": SUM.DRIVER_CIRCUIT_FORM_SQL,
     "race_driver_list": A.RACE_DRIVER_LIST_SQL,

@@ -78,6 +78,14 @@ class RaceArchive:
     def standings(self) -> DataFrame:
         return self._shared("standings", lambda: STD.standardize_standings(self.raw("championship_points")))
 
+    @cached_property
+    def reissued(self) -> DataFrame:
+        """Canonical results with the race results that were issued again months later,
+        which count as later deliveries of the same files."""
+        rows = self.raw("session_results")
+        again = self.raw("result_reissues").select(*rows.columns)
+        return self._shared("reissued", lambda: STD.standardize_results(rows.unionByName(again)))
+
     @cached_property
     def roster(self) -> DataFrame:
         return STD.race_roster(self.results)
@@ -177,6 +185,11 @@ class CanonicalArchive(RaceArchive):
     def results(self) -> DataFrame:
         return self._shared("results", lambda: self._canonical("results"))
 
+    @property
+    def reissued(self) -> DataFrame:
+        """The written results: they hold whatever was delivered when they were standardized."""
+        return self.results
+
     @cached_property
     def weather(self) -> DataFrame:
         return self._shared("weather", lambda: self._canonical("weather"))

@@ -78,8 +78,8 @@ def pace_evolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pace_degradation(spark: SparkSession, root: str) -> DataFrame:
-    """Race against qualifying best lap per car, against the race's mean change."""
-    return open_archive(spark, root).degradation
+    """Race against qualifying best lap per car, against the race's mean change, reissued results included."""
+    return P.pace_degradation(open_archive(spark, root).reissued)
 
 
 def biggest_movers(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +88,8 @@ def biggest_movers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fastest_race_lap(spark: SparkSession, root: str) -> DataFrame:
-    """The car with the fastest official race lap of each race."""
-    return open_archive(spark, root).fastest
+    """The car with the fastest official race lap of each race, reissued results included."""
+    return P.fastest_race_lap(open_archive(spark, root).reissued)
 
 
 def top_mover(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +104,7 @@ def pace_range(spark: SparkSession, root: str) -> DataFrame:
 
 def race_session_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each car's best-lap gap to the session best and to the car ahead in the classification, reissued results included."""
-    archive = open_archive(spark, root)
-    rows = archive.raw("session_results")
-    return P.session_gaps(STD.standardize_results(rows.unionByName(archive.raw("result_reissues").select(*rows.columns))))
+    return P.session_gaps(open_archive(spark, root).reissued)
 
 
 def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +155,11 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
     return POS.pit_stop_summary(open_archive(spark, root).positions)
 
 
+def overtake_log(spark: SparkSession, root: str) -> DataFrame:
+    """Who passed whom on which lap, telling passes in the pits from those on track."""
+    return POS.overtake_log(open_archive(spark, root).positions)
+
+
 # ---------------------------------------------------------------- lap times and consistency
 
 
@@ -221,9 +224,9 @@ def sector_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_theoretical_best(spark: SparkSession, root: str) -> DataFrame:
-    """The field's fastest sectors, their sum and the gap to the fastest race lap."""
+    """The field's fastest sectors, their sum and the gap to the fastest race lap, reissued results included."""
     a = open_archive(spark, root)
-    return S.field_theoretical_best(a.best_sectors, a.roster, a.fastest)
+    return S.field_theoretical_best(a.best_sectors, STD.race_roster(a.reissued), P.fastest_race_lap(a.reissued))
 
 
 # ---------------------------------------------------------------- weather
@@ -327,6 +330,18 @@ def report_value_labels(spark: SparkSession, root: str) -> DataFrame:
     return C.report_value_labels(a.roster, a.degradation, a.movers, a.consistency, a.ultimate)
 
 
+def report_display_order(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which each race chart lists its cars."""
+    a = open_archive(spark, root)
+    return SUM.report_display_order(P.pace_evolution(a.results), a.movers, a.consistency, a.ultimate)
+
+
+def driver_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Season duels of every two cars that met: who finished and qualified ahead, and their difference in pace."""
+    a = open_archive(spark, root)
+    return SUM.driver_head_to_head(P.car_sessions(a.results), a.consistency)
+
+
 def race_commentary(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based notes per race and per driver for pace, movers, story, consistency and sectors."""
     a = open_archive(spark, root)

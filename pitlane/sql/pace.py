@@ -44,7 +44,7 @@ FROM ({WIDE}) WHERE has_quali AND quali_pos - pos_num IS NOT NULL
 """
 
 FASTEST_RACE_LAP_SQL = f"""
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY season, circuit, race_no ORDER BY lap_time, number) AS k
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY season, circuit, race_no ORDER BY round(lap_time, 6), number) AS k
            FROM ({PACE_EVOLUTION_SQL}) WHERE session = 'Race')
 SELECT season, circuit, race_no, number, driver_name, lap_time FROM r WHERE k = 1
 """
@@ -68,3 +68,12 @@ SELECT season, circuit, race_no, number, driver_name, time_sec AS quali_time, po
        100.0 * (time_sec - pole_time) / pole_time AS gap_pct, quali_rank
 FROM q
 """
+
+
+def with_reissues(sql: str) -> str:
+    """The statement over session results and reissued race results as one table."""
+    return sql.replace("FROM session_results", "FROM (FROM session_results UNION ALL BY NAME FROM result_reissues)")
+
+
+REISSUED_PACE_DEGRADATION_SQL = with_reissues(PACE_DEGRADATION_SQL)
+REISSUED_FASTEST_RACE_LAP_SQL = with_reissues(FASTEST_RACE_LAP_SQL)

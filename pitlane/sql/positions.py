@@ -126,3 +126,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY season, circuit, race_no, number
 SELECT season, circuit, race_no, number, driver_name, lap_time AS best_lap, lap_number AS best_lap_number
 FROM r WHERE k = 1
 """
+
+OVERTAKE_LOG_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY season, circuit, race_no, number, lap_number ORDER BY position) AS k FROM ({LAP_POSITIONS_SQL})),
+p AS (SELECT * FROM r WHERE k = 1),
+m AS (SELECT n.*, b.position AS before FROM p n JOIN p b
+      ON n.season = b.season AND n.circuit = b.circuit AND n.race_no = b.race_no AND n.number = b.number AND n.lap_number = b.lap_number + 1)
+SELECT a.season, a.circuit, a.race_no, a.lap_number, a.number, a.driver_name, b.number AS passed_number, b.driver_name AS passed_driver,
+       a.position, b.pit_time > 0 AS in_pits
+FROM m a JOIN m b ON a.season = b.season AND a.circuit = b.circuit AND a.race_no = b.race_no AND a.lap_number = b.lap_number
+WHERE a.before > b.before AND a.position < b.position
+"""

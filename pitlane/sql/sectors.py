@@ -1,7 +1,7 @@
 """DuckDB statements for the sector queries."""
 
 from pitlane.sql.laps import RACE_ROSTER_SQL, STANDARDIZED_LAPS_SQL, STANDARDIZED_RESULTS_SQL
-from pitlane.sql.pace import FASTEST_RACE_LAP_SQL
+from pitlane.sql.pace import FASTEST_RACE_LAP_SQL, with_reissues
 
 BEST_SECTORS_SQL = f"""
 SELECT * FROM (
@@ -52,3 +52,5 @@ SELECT f.season, f.circuit, f.race_no, field_s1, field_s2, field_s3, field_s1 +
        l.lap_time AS fastest_lap, l.lap_time - (field_s1 + field_s2 + field_s3) AS gap
 FROM f LEFT JOIN ({FASTEST_RACE_LAP_SQL}) l USING (season, circuit, race_no)
 """
+
+REISSUED_FIELD_THEORETICAL_BEST_SQL = with_reissues(FIELD_THEORETICAL_BEST_SQL)

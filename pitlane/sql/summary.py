@@ -1,7 +1,7 @@
 """DuckDB statements for the per-car summary and the chart value labels."""
 
 from pitlane.sql.laps import CLEAN_LAPS_SQL, CONSISTENCY_REPORT_SQL, RACE_ROSTER_SQL, STANDARDIZED_LAPS_SQL
-from pitlane.sql.pace import BIGGEST_MOVERS_SQL, PACE_DEGRADATION_SQL
+from pitlane.sql.pace import BIGGEST_MOVERS_SQL, PACE_DEGRADATION_SQL, PACE_EVOLUTION_SQL, WIDE
 from pitlane.sql.positions import RACE_STORY_SQL
 from pitlane.sql.sectors import LAP_EXECUTION_SQL, ULTIMATE_LAP_SQL
 
@@ -64,3 +64,24 @@ SELECT circuit, driver_name, count(DISTINCT season) AS seasons, count(*) AS race
        min(pos_num) AS best_finish, avg(pos_num) AS avg_finish, avg(positions_gained) AS avg_gained
 FROM e GROUP BY circuit, driver_name
 """
+
+REPORT_DISPLAY_ORDER_SQL = f"""
+WITH v AS (
+  SELECT season, circuit, race_no, 'pace' AS chart, number, driver_name, min(lap_time) AS sort_value FROM ({PACE_EVOLUTION_SQL}) GROUP BY ALL
+  UNION ALL SELECT season, circuit, race_no, 'movers', number, driver_name, positions_gained FROM ({BIGGEST_MOVERS_SQL})
+  UNION ALL SELECT season, circuit, race_no, 'consistency', number, driver_name, median_lap FROM ({CONSISTENCY_REPORT_SQL})
+  UNION ALL SELECT DISTINCT season, circuit, race_no, 'sectors', number, driver_name, total_theory FROM ({ULTIMATE_LAP_SQL})
+)
+SELECT *, row_number() OVER (PARTITION BY season, circuit, race_no, chart ORDER BY round(sort_value, 6), driver_name, number) AS display_order FROM v
+"""
+
+DRIVER_HEAD_TO_HEAD_SQL = f"""
+WITH c AS (SELECT w.*, m.median_lap, coalesce(w.pos_num, 1e18) AS place
+           FROM ({WIDE}) w LEFT JOIN ({CONSISTENCY_REPORT_SQL}) m USING (season, circuit, race_no, number))
+SELECT a.season, a.number AS number_a, b.number AS number_b, count(*) AS races,
+       count(*) FILTER (a.place < b.place) AS a_ahead, count(*) FILTER (b.place < a.place) AS b_ahead,
+       count(*) FILTER (a.quali_pos < b.quali_pos) AS a_quali_ahead, count(*) FILTER (b.quali_pos < a.quali_pos) AS b_quali_ahead,
+       avg(a.median_lap - b.median_lap) AS pace_gap
+FROM c a JOIN c b ON a.season = b.season AND a.circuit = b.circuit AND a.race_no = b.race_no AND a.number < b.number
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("lap_rows", "session_results", "weather_readings", "championship_points", "timing_files", "circuits", "driver_photos")
+TABLES = ("lap_rows", "session_results", "result_reissues", "weather_readings", "championship_points", "timing_files", "circuits", "driver_photos")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
