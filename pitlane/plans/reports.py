@@ -13,6 +13,7 @@ from pitlane.operators import commentary as C
 from pitlane.operators import laps as L
 from pitlane.operators import pace as P
 from pitlane.operators import positions as POS
+from pitlane.operators import rating as R
 from pitlane.operators import sectors as S
 from pitlane.operators import standardize as STD
 from pitlane.operators import standings as ST
@@ -342,6 +343,11 @@ def driver_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return SUM.driver_head_to_head(P.car_sessions(a.results), a.consistency)
 
 
+def driver_pace_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Every driver's race pace over all seasons and circuits, corrected for how fast each race was."""
+    return R.driver_pace_rating(open_archive(spark, root).consistency)
+
+
 def race_commentary(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based notes per race and per driver for pace, movers, story, consistency and sectors."""
     a = open_archive(spark, root)
