@@ -10,12 +10,14 @@ reports start from are then persisted until the block ends.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane import RACE_KEY
 from pitlane.operators import laps as L
 from pitlane.operators import pace as P
 from pitlane.operators import positions as POS
@@ -24,6 +26,8 @@ from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
 from pitlane.sources.archive import read_table
 
+K = RACE_KEY
+
 
 class RaceArchive:
     """Canonical tables and reports over the loaded raw tables at ``root``.
@@ -143,6 +147,20 @@ class RaceArchive:
         return W.race_conditions_pace(self.clean, self.weather)
 
 
+class ArchivePortion(RaceArchive):
+    """The archive as it was at the time ``until``, only with the given ``races`` (each optional)."""
+
+    def __init__(self, spark: SparkSession, root: str, until: datetime | None = None, races: DataFrame | None = None, shared: bool = False):
+        super().__init__(spark, root, shared=shared)
+        self.until, self.races = until, races
+
+    def raw(self, name: str) -> DataFrame:
+        table = super().raw(name)
+        if self.until is not None and "loaded_at" in table.columns:
+            table = table.filter(F.col("loaded_at") <= F.lit(self.until))
+        return table.join(self.races, K, "left_semi") if self.races is not None and "race_no" in table.columns else table
+
+
 _RACE = "season string, circuit string, race_no bigint"
 
 # Folder and schema of each written table; a table without rows has no files to tell its schema.

@@ -88,6 +88,18 @@ def standardize_archive(spark: SparkSession, root: str) -> DataFrame:
 REPORT_TABLES = ("pace_evolution", "biggest_movers", "lap_positions", "clean_laps", "ultimate_lap", "weather_series")
 
 
+def report_tables(a: RaceArchive) -> dict[str, DataFrame]:
+    """The six race report tables of an archive."""
+    return {
+        "pace_evolution": P.pace_evolution(a.results),
+        "biggest_movers": a.movers,
+        "lap_positions": a.positions,
+        "clean_laps": a.clean,
+        "ultimate_lap": a.ultimate,
+        "weather_series": W.weather_series(a.weather),
+    }
+
+
 def race_report_to(
     spark: SparkSession, root: str | RaceArchive, out: str, circuit: str | None = None, race_no: int | None = None
 ) -> DataFrame:
@@ -100,14 +112,7 @@ def race_report_to(
     """
     kind, folder = (type(root), root.root) if isinstance(root, RaceArchive) else (RaceArchive, root)
     with kind(spark, folder, circuit, race_no, shared=True) as a:
-        tables = {
-            "pace_evolution": P.pace_evolution(a.results),
-            "biggest_movers": a.movers,
-            "lap_positions": a.positions,
-            "clean_laps": a.clean,
-            "ultimate_lap": a.ultimate,
-            "weather_series": W.weather_series(a.weather),
-        }
+        tables = report_tables(a)
         counts = None
         for name, df in tables.items():
             _write(df, os.path.join(out, name), K)
