@@ -54,9 +54,17 @@ def current_delivery(raw: DataFrame, file_keys: list[str], columns: list[str]) -
     therefore never lands whole in one task.
     """
     keep = list(dict.fromkeys(file_keys + ["src_row"] + columns))
+    return latest_delivery(raw, file_keys).select(*keep).distinct()
+
+
+def latest_delivery(raw: DataFrame, file_keys: list[str]) -> DataFrame:
+    """Rows of each file's latest delivery, copies included.
+
+    The latest delivery time per file is a partial aggregation (one small row per file), so
+    a file delivered many times never lands whole in one task.
+    """
     latest = raw.groupBy(*file_keys).agg(F.max("loaded_at").alias("loaded_at"))
-    current = raw.join(latest, file_keys + ["loaded_at"], "left_semi")
-    return current.select(*keep).distinct()
+    return raw.join(latest, file_keys + ["loaded_at"], "left_semi")
 
 
 def by_race(rows: DataFrame) -> DataFrame:
@@ -70,22 +78,37 @@ def by_race(rows: DataFrame) -> DataFrame:
     return rows.repartition(parts, *K)
 
 
+def current_by_race(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of each race file's latest delivery, distributed by race, each line once.
+
+    This is the only time that the rows are distributed: copies of a line meet in their
+    race's task, and the cells are parsed there, spread evenly however the table is stored.
+    """
+    keep = list(dict.fromkeys([*K, "source_file", "src_row", *columns]))
+    return by_race(latest_delivery(raw, K + ["source_file"]).select(*keep)).distinct()
+
+
 # ---------------------------------------------------------------- laps
 
 
 def parsed_lap_rows(lap_rows: DataFrame) -> DataFrame:
     """Current lap rows with every field parsed and sector units repaired, before any
     row is dropped. Keeps the cleaned raw text (``raw_*``) and ``source_file``."""
-    return parse_lap_rows(by_race(current_delivery(lap_rows, K + ["source_file"], LAP_RAW_COLUMNS)))
+    return parse_lap_rows(current_by_race(lap_rows, LAP_RAW_COLUMNS))
 
 
 def parse_lap_rows(cur: DataFrame, sector_clock: list[F.Column] | None = None) -> DataFrame:
-    """Parse current raw lap rows (columns as in the loaded ``lap_rows`` table).
+    """Parse current raw lap rows (columns as in the loaded ``lap_rows`` table) and repair
+    their sector units. See ``lap_fields`` for ``sector_clock``."""
+    return repair_sector_units(lap_fields(cur, sector_clock))
+
+
+def lap_fields(cur: DataFrame, sector_clock: list[F.Column] | None = None) -> DataFrame:
+    """Every field of raw lap rows as cleaned text (``raw_*``) and parsed.
 
     ``sector_clock`` holds one boolean column per sector: true where the file gave that
     sector in clock form (``S1``), which is read by the clock rule (zero is null); otherwise a
-    sector is a plain number whose first comma is a decimal point (zero is kept). Units
-    are then repaired per file and sector from the median of the parsed values.
+    sector is a plain number whose first comma is a decimal point (zero is kept).
     """
     cleaned = cur.select(
         *K,
@@ -109,14 +132,23 @@ def parse_lap_rows(cur: DataFrame, sector_clock: list[F.Column] | None = None) -
         raw = F.col(f"raw_s{i}")
         return F.when(F.col(f"_s{i}_clock"), clock_seconds(raw)).otherwise(sector_seconds(raw))
 
-    parsed = cleaned.select(
-        "*",
+    # rows are dropped by these three: as a generator's output they are parsed once, where a
+    # filter on plain columns would be pushed down and parse them again
+    deciding = F.struct(
         whole_numeral("raw_number").alias("number"),
         whole_numeral("raw_lap_number").alias("lap_number"),
         clock_seconds("raw_elapsed").alias("elapsed_seconds"),
+    )
+    return cleaned.select(
+        "*",
+        F.inline(F.array(deciding)),
         F.coalesce(clock_seconds("raw_pit_time"), F.lit(0.0)).alias("pit_time"),
         *[sector(i).alias(f"raw_s{i}_value") for i in (1, 2, 3)],
     )
+
+
+def repair_sector_units(parsed: DataFrame) -> DataFrame:
+    """Bring sectors to seconds, per file and sector by the median of the parsed values."""
     per_file = Window.partitionBy(*K, "source_file")
     for i in (1, 2, 3):
         raw_value = F.col(f"raw_s{i}_value")
@@ -205,7 +237,7 @@ def _result_name(number: str = "number") -> F.Column:
 def parsed_result_rows(session_results: DataFrame) -> DataFrame:
     """Current result rows parsed, with ``keep`` marking the one best-placed row per
     race, session and car; rows without a car number have a null ``keep``."""
-    return parse_result_rows(by_race(current_delivery(session_results, K + ["source_file"], RESULT_RAW_COLUMNS)))
+    return parse_result_rows(current_by_race(session_results, RESULT_RAW_COLUMNS))
 
 
 def parse_result_rows(cur: DataFrame) -> DataFrame:
