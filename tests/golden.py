@@ -137,7 +137,7 @@ def raw_tables() -> dict[str, list[dict]]:
         {"photo_id": 2, "path": "www/ada_stone.jpg", "file_name": "ada_stone.jpg", "size_bytes": 10, "modified_at": LOADED},
         {"photo_id": 3, "path": "www/notes.txt", "file_name": "notes.txt", "size_bytes": 10, "modified_at": LOADED},
     ]
-    return {"lap_rows": laps, "session_results": results, "weather_readings": weather,
+    return {"lap_rows": laps, "session_results": results, "result_reissues": [], "weather_readings": weather,
             "championship_points": points, "timing_files": files, "circuits": circuits, "driver_photos": photos}
 
 
@@ -159,6 +159,9 @@ SCHEMAS = {
 }
 
 
+SCHEMAS["result_reissues"] = SCHEMAS["session_results"]
+
+
 def write_archive(spark, tables: dict[str, list[dict]] | None = None) -> str:
     """Write the tables as an archive folder (one Parquet file per table) and return it."""
     tables = tables or raw_tables()

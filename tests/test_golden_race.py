@@ -1,10 +1,12 @@
 """Race reports on the hand-worked golden race."""
 
+from datetime import timedelta
+
 import pytest
 
 from pitlane.plans import ingest, reports
 from pitlane.plans.archive import CanonicalArchive
-from tests.golden import write_archive
+from tests.golden import raw_tables, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,22 @@ def test_pace_and_movers(spark, golden):
     }
 
 
+def test_reissued_race_results(spark):
+    """A later issue of the race file replaces it: here car 7 gets a best lap of 98.25 instead of 100."""
+    tables = raw_tables()
+    race = [row for row in tables["session_results"] if row["session"] == "Race"]
+    tables["result_reissues"] = [
+        {**row, "loaded_at": row["loaded_at"] + timedelta(days=200), **({"fl_time": "1:38.250"} if (row["number"] or "").strip() in ("7", "07", "007", "7.0") else {})}
+        for row in race
+    ]
+    root = write_archive(spark, tables)
+    deltas = by_car(reports.pace_degradation(spark, root), "delta", "field_avg_delta")
+    assert {car: (round(delta, 6), round(field, 6)) for car, (delta, field) in deltas.items()} == {7: (-1.0, 1.166667), 13: (1.5, 1.166667), 21: (3.0, 1.166667)}
+    assert [(row.number, row.lap_time) for row in reports.fastest_race_lap(spark, root).collect()] == [(7, 98.25)]
+    best = reports.field_theoretical_best(spark, root).first()
+    assert best.fastest_lap == 98.25 and best.gap == pytest.approx(98.25 - best.field_theory)
+
+
 def test_names_and_quarantine(spark, golden):
     roster = {r["number"]: r["driver_name"] for r in reports.race_roster(spark, golden).collect()}
     assert roster == {7: "Ada Stone", 13: "Ben River", 21: "Cy Vale", 55: "Di Marsh"}
