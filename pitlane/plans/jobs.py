@@ -21,6 +21,7 @@ from pitlane.operators import weather as W
 from pitlane.plans import ingest
 from pitlane.plans.archive import CanonicalArchive, RaceArchive
 from pitlane.session import new_run_dir
+from pitlane.sources import timing_files as TF
 from pitlane.sources.archive import read_table
 
 K = RACE_KEY
@@ -134,11 +135,17 @@ def race_report(spark: SparkSession, root: str, circuit: str | None = None, race
 
 
 def race_report_from_files_to(
-    spark: SparkSession, files: DataFrame, out: str, circuit: str | None = None, race_no: int | None = None
+    spark: SparkSession, files: DataFrame, out: str, circuit: str | None = None, race_no: int | None = None, patterns: dict[str, str] | None = None
 ) -> DataFrame:
     """From raw timing files to finished analyses: load the files, write the six report
-    tables under ``out`` and return one row of results per classified car."""
+    tables under ``out`` and return one row of results per classified car.
+
+    ``patterns`` names files that are called otherwise (see ``with_standard_names``). Which
+    expected files were missing or unusable is written to ``status``.
+    """
+    files = TF.with_standard_names(files, patterns or {})
     ingest.load_files_to(files, f"{out}/canonical")
+    TF.ingest_status_report(files).write.mode("overwrite").parquet(f"{out}/status")
     race_report_to(spark, CanonicalArchive(spark, f"{out}/canonical"), f"{out}/reports", circuit, race_no)
     a = CanonicalArchive(spark, f"{out}/canonical", circuit, race_no)
     car = [*K, "number"]
@@ -157,6 +164,9 @@ def race_report_from_files_to(
     )
 
 
-def race_report_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Result sheet per car of every race in the archive's raw timing files."""
-    return race_report_from_files_to(spark, read_table(spark, root, "timing_files"), new_run_dir(spark, "race-files"))
+def race_report_from_files(
+    spark: SparkSession, root: str, circuit: str | None = None, race_no: int | None = None, patterns: dict[str, str] | None = None
+) -> DataFrame:
+    """Result sheet per car of the chosen races (all without a choice) in the archive's raw timing files."""
+    files = read_table(spark, root, "timing_files")
+    return race_report_from_files_to(spark, files, new_run_dir(spark, "race-files"), circuit, race_no, patterns)

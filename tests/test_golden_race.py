@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlane.plans import ingest, reports
 from pitlane.plans.archive import CanonicalArchive
+from pitlane.plans.jobs import race_report_from_files_to
 from tests.golden import raw_tables, write_archive
 
 
@@ -171,6 +173,24 @@ def test_reports_from_loaded_files_with_other_names(spark, golden, tmp_path):
         assert rows[0] == rows[1] and rows[0], name
 
 
+def test_result_sheet_from_files_with_other_names(spark, golden, tmp_path):
+    """One run from renamed files gives every car's results, and says which files it lacks."""
+    files = spark.read.parquet(f"{golden}/timing_files.parquet").filter("path NOT LIKE '%Practice%'")
+    files = files.withColumn("path", F.replace("path", F.lit("03_Results Race"), F.lit("03_GT Trophy Race")))
+    patterns = {"race_results": r"^03_GT Trophy Race ([0-9]+) Official\.csv$"}
+    sheet = race_report_from_files_to(spark, files, str(tmp_path), race_no=1, patterns=patterns)
+    story = by_car(reports.race_story(spark, golden), "start_pos", "end_pos", "best_pos")
+    pace = by_car(reports.consistency_report(spark, golden), "median_lap", "pace_rank")
+    rows = {row.number: row for row in sheet.collect()}
+    assert sorted(rows) == [7, 13, 21, 55]
+    for car, row in rows.items():
+        assert (row.start_pos, row.end_pos, row.best_pos) == story.get(car, (None,) * 3)
+        assert (row.median_lap, row.pace_rank) == pace.get(car, (None,) * 2)
+    assert {car: row.positions_gained for car, row in rows.items() if row.positions_gained is not None} == {7: 3, 13: -1, 21: 0}
+    status = spark.read.parquet(str(tmp_path / "status")).filter("status <> 'ok'").collect()
+    assert len(status) == 1 and "practice" in status[0].kind
+
+
 def test_focus_driver_filter_and_flag(spark, golden):
     only = reports.driver_career_view(spark, golden, "Ada Stone").collect()
     assert [r["number"] for r in only] == [7]
