@@ -8,6 +8,8 @@ _LONG = "The river rose overnight, and by morning the lower fields stood under w
 _NEXT = "Farmers moved their animals to higher ground while volunteers filled sandbags near the bridge, which stayed open until noon."
 _SHORT = "It rained again."
 _MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/sport">Sport</a></li><li><a href="/contact">Contact</a></li></ul>'
+_SOURCES = '<ul><li><a href="/a">Water board, yearly report</a></li><li><a href="/b">Town archive, maps of 1910</a></li><li><a href="/c">Letters</a></li></ul>'
+_LINKED = f'<p><a href="/report">{_NEXT}</a></p>'
 
 LABELLED_PAGES = (
     f"""<html><head><title>Flood</title></head><body><nav>{_MENU}</nav><div class="ad">Buy two tyres and get a third one free this week.</div>
@@ -46,4 +48,9 @@ LABELLED_PAGES = (
     f"""<html><body><div id="wrap"><div class="navbar">{_MENU}</div><div class="row"><div class="col" data-content="1"><h1>No names</h1><p>{_LONG}</p><p>{_NEXT}</p><p>{_SHORT}</p></div></div><form class="search"><p>Search this site for anything</p><input></form></div></body></html>""",
     f"""<p data-content="1">{_LONG}</p>""",
     f"""<p data-content="1">{_SHORT} {_SHORT}</p><p data-content="1">{_NEXT}</p>""",
+    f"""<html><body><nav>{_MENU}</nav><article data-content="1"><h1>Read on</h1><p>{_LONG}</p>{_LINKED}<p>{_NEXT}</p><h2>Sources</h2>{_SOURCES}</article>
+    <aside>{_MENU}</aside><footer><ul><li><a href="/imprint">Imprint</a></li><li><a href="/privacy">Privacy</a></li></ul></footer></body></html>""",
+    f"""<html><body><div class="menu">{_MENU}</div><div class="content" data-content="1"><h1>What we read</h1><p>{_LONG}</p>{_SOURCES}<p>{_NEXT}</p>{_LINKED}<p>{_LONG}</p>
+    <div class="related" data-content="0"><h4>Related</h4>{_MENU}</div></div><div class="footer">{_MENU}</div></body></html>""",
+    f"""<html><body><div id="page"><div id="navigation">{_MENU}</div><div id="text" data-content="1"><h1>Letters</h1>{_LINKED}<p>{_SHORT}</p><p><a href="/letter">{_SHORT}</a></p><p>{_NEXT}</p><h3>Links</h3>{_SOURCES}</div></div></body></html>""",
 )

@@ -29,12 +29,16 @@ _ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
-_NO_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "head"}
+_NO_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "head"}
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
+#: These stand within a line of text without parting it, and what they hold is no text of the page.
+_OBJECTS = {"annotation", "annotation-xml", "audio", "button", "canvas", "datalist", "object", "select", "svg", "video"}
+_WITHIN_LINE = _OBJECTS | {"script", "style", "noscript", "template", "textarea", "iframe", "input", "embed", "link", "meta", "area"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
-    "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "map", "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "output", "picture", "q", "rp", "rt", "ruby",
+    "s", "samp", "semantics", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "track", "tt", "u", "var", "wbr",
 }
 #: An element of the first kind ends an open one of the second kind, whose end tag may be left out.
 _ENDS = {
@@ -42,7 +46,8 @@ _ENDS = {
 }
 #: What can stand in a head; anything else ends an open one, whose end tag may be left out.
 _IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
-_LISTS = {"ul", "ol", "dl", "table", "select"}
+_ITEMS = {"li", "dt", "dd"}
+_LISTS = {"ul", "ol", "dl", "table"}
 
 
 @dataclass
@@ -52,6 +57,9 @@ class Element:
     names: str = ""
     runs: list[tuple[int, str]] = field(default_factory=list)  # place on the page, text
     links: int = 0
+    items: int = 0  # of a list, with their characters, and those of them in links
+    item_chars: int = 0
+    item_links: int = 0
     label: bool | None = None
 
     @property
@@ -67,7 +75,7 @@ def parse(page: str) -> tuple[list[Element], list[int]]:
     """
     elements, breaks = [Element("html", -1)], []
     open_: list[tuple[str, int]] = [("html", 0)]
-    at, in_link = 0, 0
+    at, in_link, unclosed = 0, 0, set()
 
     def add(text: str, place: int) -> None:
         if text:
@@ -102,15 +110,17 @@ def parse(page: str) -> tuple[list[Element], list[int]]:
             if tag == "br":
                 add(" ", begin)
             continue
-        breaks.append(begin)
+        within_line = tag in _WITHIN_LINE
+        if not within_line:
+            breaks.append(begin)
         if closing:
             for depth in range(len(open_) - 1, 0, -1):
                 if open_[depth][0] == tag:
                     del open_[depth:]
-                    in_link = 0
+                    in_link = in_link if within_line else 0
                     break
             continue
-        if open_[-1][0] == "p" or open_[-1][0] == "head" and tag not in _IN_HEAD:
+        if open_[-1][0] == "p" and not within_line or open_[-1][0] == "head" and tag not in _IN_HEAD:
             open_.pop()
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth][0] in _ENDS.get(tag, ()):
@@ -126,18 +136,33 @@ def parse(page: str) -> tuple[list[Element], list[int]]:
             elif name.lower() == "data-content":
                 element.label = value == "1"
         elements.append(element)
+        if tag in _OBJECTS:
+            end = None if rest.endswith("/") or tag in unclosed else re.compile(f"</{tag}\\s*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif not rest.endswith("/"):
+                unclosed.add(tag)
+            continue
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
         if tag not in _VOID and not rest.endswith("/") or tag in _RAW:
             open_.append((tag, len(elements) - 1))
+    for element in elements:
+        if element.tag in _ITEMS and element.has_text:
+            held = elements[element.parent]
+            held.items += 1
+            held.item_chars += sum(len(text.strip()) for _, text in element.runs)
+            held.item_links += element.links
     return elements, breaks
 
 
 def _signs(element: Element) -> list[str]:
     """What an element looks like: its tag, the words in its names, its length and its links.
 
-    Signs of elements with and without text of their own are told apart.
+    Signs of elements with and without text of their own are told apart. List items look alike
+    in menus and in articles, and a list has many: only their names count, and the list has
+    one sign for how long its items are and whether they are links.
     """
     text = "".join(run for _, run in element.runs).strip()
     size = 0 if not text else min(5, 1 + len(text) // 40)
@@ -146,12 +171,19 @@ def _signs(element: Element) -> list[str]:
     if text:
         signs.append(f"links {min(2, int(3 * share))}")
     signs = [f"{'text' if text else 'box'} {sign}" for sign in signs]
+    if element.tag in _ITEMS:
+        signs = []
+    if element.items:
+        signs.append(f"box items {min(2, 3 * element.item_links // max(1, element.item_chars))} {min(3, element.item_chars // element.items // 12)}")
     return signs + [f"name {part.lower()}" for part in {*_NAME_PART.findall(element.names)}]
 
 
 def _link(elements: list[Element], k: int) -> int:
     """The sort of link to the parent: 0 for elements that only hold others, at which content
-    mostly begins, 1 for those with text, 2 for those with text that stand in no other block."""
+    mostly begins, 1 for those with text, 2 for those with text that stand in no other block,
+    3 for lists and tables without names, which mostly are what surrounds them."""
+    if elements[k].tag in _LISTS and not elements[k].names:
+        return 3
     return 0 if not elements[k].has_text else 2 if elements[elements[k].parent].tag in ("html", "body") else 1
 
 
@@ -177,7 +209,7 @@ def train(pages: tuple[str, ...] = LABELLED_PAGES, variants: int = 30) -> TreeMo
     chance = Random(1)
     other = lambda found: ">" + ("word " * round(2 ** chance.uniform(0, 7))).strip() + "."
     pages = [re.sub(r">[^<>]{12,}(?=<)", other, page) for page in pages for _ in range(variants)]
-    moves, signs, totals = [[[0.5, 0.5], [0.5, 0.5]] for _ in range(3)], defaultdict(lambda: [0.1, 0.1]), [[0.2, 0.2], [0.2, 0.2]]
+    moves, signs, totals = [[[0.5, 0.5], [0.5, 0.5]] for _ in range(4)], defaultdict(lambda: [0.1, 0.1]), [[0.2, 0.2], [0.2, 0.2]]
     for page in pages:
         elements, _ = parse(page)
         for k, element in enumerate(elements):

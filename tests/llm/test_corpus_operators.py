@@ -393,6 +393,30 @@ def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head():
     assert main_text.main_text(f"{head}Plain text <b>without</b> a tag.", model) == "Plain text without a tag."
 
 
+def test_main_text_keeps_linked_text_and_whole_lines():
+    model = main_text.train()
+    menu = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul>'
+    first, last = "The council met on Monday and agreed to repair the old bridge before the winter.", "Nobody could say how long the work would take, or who would pay."
+    inside = {
+        '<p>Press <svg><g><text>no</text></g></svg> to <script>x</script>start <button>Go</button>now, <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p>': ["Press to start now, x=1."],
+        "<p>Press <button>to <svg/> start.</p>": ["Press to start."],
+        '<p><a href="/x">The full report can be read in the archive of the board.</a></p>': ["The full report can be read in the archive of the board."],
+        '<h2>Sources</h2><ul><li><a href="/a">Water board, yearly report</a></li><li><a href="/b">Town archive, old maps</a></li></ul>': [
+            "Sources", "Water board, yearly report", "Town archive, old maps",
+        ],
+        f'<div class="related"><h4>Related</h4>{menu}</div>': [],
+        f"<nav>{menu}</nav>": [],
+    }
+    for piece, lines in inside.items():
+        article = f"<h1>Bridge</h1><p>{first}</p>{piece}<p>{last}</p>"
+        expected = "\n".join(["Bridge", first, *lines, last])
+        assert main_text.main_text(f"<body><nav>{menu}</nav><article>{article}</article><footer>{menu}</footer></body>", model) == expected
+        assert main_text.main_text(f'<body><div class="menu">{menu}</div><div class="content">{article}</div></body>', model) == expected
+    plain = f"<h1>Bridge</h1><p>{first}</p><p>{last}</p>"
+    for page in (f"<div>{menu}</div>{plain}<div>{menu}</div>", f"<table><tr><td>{menu}</td><td>{plain}</td></tr></table>"):
+        assert main_text.main_text(f"<body>{page}</body>", model) == "\n".join(["Bridge", first, last])
+
+
 def test_marginals_equal_enumeration():
     model = main_text.train()
     elements, _ = main_text.parse("<div class='post'><p>Some words in a paragraph.</p><ul><li><a>link</a></li></ul></div>")
