@@ -27,9 +27,6 @@ OWN_SYMBOLS, ENDINGS, KNOWN_WORDS = 1 << 15, 1 << 12, 1 << 18
 #: Training ends when a round over all documents raises the natural log likelihood by less than this a token.
 SETTLED = 5e-4
 
-#: Parts of the documents after each of which the model is fitted anew.
-PARTS = 4
-
 _END = np.uint64(0x0E4D)
 _SEGMENT = 256
 _SLICE = 12 << 20
@@ -243,11 +240,9 @@ def train(
     Baum-Welch starts from chance and runs ``sample_rounds`` times on up to ``segments``
     segments of 256 tokens, drawn from anywhere in the texts of about ``sample``
     documents, which tells the states apart. From there it runs over all documents until a
-    round raises their log likelihood by less than ``settled`` a token. A round has
-    ``PARTS`` steps: each renews the expected counts of one part of the documents and fits
-    the model to those of all parts, so later parts profit from earlier ones and fewer
-    rounds are needed. Tasks send the expected counts of the symbols they met, which are
-    summed by symbol, so the driver gets one row for each symbol.
+    round raises their log likelihood by less than ``settled`` a token. Tasks send the
+    expected counts of the symbols they met, which are summed by symbol, so the driver gets
+    one row for each symbol.
     """
     spark = documents.sparkSession
     chosen = documents.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -265,21 +260,16 @@ def train(
         model = _fitted(*expected_counts(symbols, first, model)[:3])
     folder = f"{new_run_dir(spark, 'symbols')}/texts"
     known = documents.select("text").mapInArrow(partial(_symbol_batches, shared=vocabulary), "symbols binary")
-    known.withColumn("part", F.spark_partition_id() % PARTS).write.partitionBy("part").parquet(folder)
-    known = spark.read.schema("symbols binary, part int").parquet(folder)  # in fewer and larger partitions than the texts
-    tables = np.zeros((PARTS, 2 + states + size, states))
+    known.write.parquet(folder)
+    known = spark.read.schema("symbols binary").parquet(folder)  # in fewer and larger partitions than the texts
     before, gain = -np.inf, np.inf
     while gain > settled:
-        for part in range(PARTS):
-            shared = spark.sparkContext.broadcast(model)
-            rows = known.filter(F.col("part") == part).select("symbols").mapInArrow(partial(_expected_batches, shared=shared), "row long, expected array<float>")
-            sums = rows.groupBy("row").agg(*(F.sum(F.get("expected", F.lit(s))).alias(f"s{s}") for s in range(states))).toPandas()
-            if not len(sums):
-                continue
-            tables[part] = 0.0
-            tables[part, sums["row"].to_numpy(np.int64)] = sums.drop(columns="row").to_numpy(np.float64)
-            table = tables.sum(axis=0)
-            model = _fitted(table[1], table[2 : 2 + states], table[2 + states :])
+        shared = spark.sparkContext.broadcast(model)
+        rows = known.mapInArrow(partial(_expected_batches, shared=shared), "row long, expected array<float>")
+        sums = rows.groupBy("row").agg(*(F.sum(F.get("expected", F.lit(s))).alias(f"s{s}") for s in range(states))).toPandas()
+        table = np.zeros((2 + states + size, states))
+        table[sums["row"].to_numpy(np.int64)] = sums.drop(columns="row").to_numpy(np.float64)
+        model = _fitted(table[1], table[2 : 2 + states], table[2 + states :])
         likelihood = table[0].sum() / max(table[2 + states :].sum(), 1.0)
         before, gain = likelihood, likelihood - before
     return model
