@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pitlane.operators import standardize as STD
 from pitlane.plans import ingest, reports
 
 REPORTS = {
@@ -34,3 +35,20 @@ def test_trim_groups_by_race(spark, small_root):
     """The pandas step runs once per race (a bounded group), not per car or globally."""
     plan = plan_text(reports.iterative_lap_outlier_trim(spark, small_root))
     assert re.search(r"FlatMapGroupsInPandas \[season#\d+, circuit#\d+, race_no#\d+L?\]", plan)
+
+
+def test_lap_rows_are_distributed_once(spark, small_root):
+    """Latest deliveries, sector medians, car names and the running order share one
+    distribution by race, also when no table is small enough to be broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(reports.lap_positions(spark, small_root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2, "one for the laps and one for the results"
+
+
+def test_parts_grow_with_the_laps(spark):
+    assert STD.race_parts(spark.range(10)) == 1
+    assert STD.race_parts(spark.range(4 * STD.LAPS_PER_PART + 1)) == 5
