@@ -23,17 +23,21 @@ from pitlane.plans.ingest import laps_from_files
 from pitlane.session import new_run_dir
 from pitlane.sources.archive import read_table
 
+BATCH_BYTES = 512 << 20
 
-def stream_table(spark: SparkSession, root: str, name: str, state: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def stream_table(spark: SparkSession, root: str, name: str, state: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """All rows of a raw table that have arrived, after reading the new ones as a stream.
 
     Progress is checkpointed under ``state``; a call with the same ``state`` resumes after
-    the last committed micro-batch.
+    the last committed micro-batch. A micro-batch takes files up to ``BATCH_BYTES``, so that a
+    backlog of many small files isn't paid for file by file, or ``max_files_per_trigger`` files.
     """
     source = os.path.join(root, f"{name}.parquet")
     schema = spark.read.parquet(source).schema
     open_log(spark, state, schema)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if os.path.isfile(source):
         # a table stored as one file: watch its folder for files of that name
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -52,14 +56,16 @@ def stream_table(spark: SparkSession, root: str, name: str, state: str, max_file
 def stream_lap_rows(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Canonical laps kept current by a stream over the loaded ``lap_rows``: a later
     delivery of a file replaces its earlier rows."""
-    return STD.standardize_laps(stream_table(spark, root, "lap_rows", state))
+    rows = stream_table(spark, root, "lap_rows", state)
+    return STD.standardize_laps(rows, STD.race_parts(rows))
 
 
 def live_lap_positions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Lap-by-lap running order over the streamed laps."""
-    laps = stream_lap_rows(spark, root, state or new_run_dir(spark, "live-laps"))
-    results = STD.standardize_results(read_table(spark, root, "session_results"))
-    return POS.lap_positions(laps, STD.race_roster(results))
+    rows = stream_table(spark, root, "lap_rows", state or new_run_dir(spark, "live-laps"))
+    parts = STD.race_parts(rows)
+    results = STD.standardize_results(read_table(spark, root, "session_results"), parts)
+    return POS.lap_positions(STD.standardize_laps(rows, parts), STD.race_roster(results))
 
 
 def live_race_leaderboard(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -90,6 +90,14 @@ def test_deliveries_split_over_files_and_a_stop_midway(spark, small_root):
     assert_same_rows(live.stream_lap_rows(spark, root, state).toPandas(), STD.standardize_laps(raw).toPandas())
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_root):
+    root, state = tempfile.mkdtemp(prefix="small-files-"), tempfile.mkdtemp(prefix="small-state-")
+    raw = read_table(spark, small_root, "lap_rows")
+    raw.repartition(9).write.parquet(os.path.join(root, "lap_rows.parquet"))
+    assert_same_rows(live.stream_lap_rows(spark, root, state).toPandas(), STD.standardize_laps(raw).toPandas())
+    assert len([name for name in os.listdir(os.path.join(state, "rows")) if name.startswith("batch_id=")]) == 1
+
+
 def test_reports_see_rows_that_arrive_later(spark, small_root):
     raw = read_table(spark, small_root, "session_results")
     root = tempfile.mkdtemp(prefix="growing-")
