@@ -1,14 +1,15 @@
 """Write jobs: the standardization job and the race report job.
 
-Both write Parquet tables partitioned by season (or race) with dynamic partition
-overwrite, so a rerun (also after a stop midway) rewrites exactly the partitions it
-produces and leaves others alone; both return a manifest of row counts read back
-from what they wrote.
+The first writes Parquet tables partitioned by season with dynamic partition overwrite, the
+second tables partitioned by race (see ``pitlane.plans.runs``). A rerun, also after a stop
+midway, replaces exactly the seasons or races it produces and leaves others alone; both
+return a manifest of row counts read back from what they wrote.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pitlane.operators import standardize as STD
 from pitlane.operators import weather as W
 from pitlane.plans import ingest
 from pitlane.plans.archive import CanonicalArchive, RaceArchive
+from pitlane.plans.runs import finish_run, new_folder, write_table
 from pitlane.session import new_run_dir
 from pitlane.sources import timing_files as TF
 from pitlane.sources.archive import read_table
@@ -107,26 +109,25 @@ def race_report_to(
     """Write the six race report tables for the selected races under ``out``,
     partitioned by race, and return the per-race, per-table row counts.
 
-    The standardized inputs are shared between the tables while the job runs. The counts
-    come from the same shared tables and are written beside the reports, so nothing is
-    listed or read again.
+    Other races under ``out`` stay as they are; ``current_report`` reads a table there. The
+    standardized inputs are shared between the tables while the job runs, and the counts come
+    from the tables as written.
     """
-    kind, folder = (type(root), root.root) if isinstance(root, RaceArchive) else (RaceArchive, root)
-    with kind(spark, folder, circuit, race_no, shared=True) as a:
-        tables = report_tables(a)
-        counts = None
-        for name, df in tables.items():
-            _write(df, os.path.join(out, name), K)
-            own = df.groupBy(*K).agg(F.count("*").alias("rows")).select(*K, F.lit(name).alias("table_name"), "rows")
-            counts = own if counts is None else counts.unionByName(own)
-        found = counts.groupBy(*K).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "rows"))).alias("found"))
-        names = F.explode(F.array(*(F.lit(name) for name in REPORT_TABLES))).alias("table_name")
-        manifest = found.select(*K, names, "found").select(
-            *K, "table_name", F.coalesce(F.try_element_at("found", F.col("table_name")), F.lit(0)).cast("bigint").alias("rows")
-        )
-        path = new_run_dir(spark, "race-report-counts")
-        manifest.write.parquet(path)
-    return spark.read.schema(manifest.schema).parquet(path)
+    kind, archive = (type(root), root.root) if isinstance(root, RaceArchive) else (RaceArchive, root)
+    folder = new_folder()
+    counts = []
+    with kind(spark, archive, circuit, race_no, shared=True) as a:
+        for name, df in report_tables(a).items():
+            write_table(df, out, name, folder, a.parts)
+            written = spark.read.schema(df.schema).parquet(f"{out}/{name}/folder={folder}")
+            counts.append(written.groupBy(*K).agg(F.count("*").alias("rows")).select(*K, F.lit(name).alias("table_name"), "rows"))
+    found = reduce(DataFrame.union, counts).groupBy(*K).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "rows"))).alias("found"))
+    found.write.parquet(f"{out}/races/folder={folder}")
+    finish_run(spark, out, folder)
+    names = F.explode(F.array(*(F.lit(name) for name in REPORT_TABLES))).alias("table_name")
+    return spark.read.schema(found.schema).parquet(f"{out}/races/folder={folder}").select(*K, names, "found").select(
+        *K, "table_name", F.coalesce(F.try_element_at("found", F.col("table_name")), F.lit(0)).cast("bigint").alias("rows")
+    )
 
 
 def race_report(spark: SparkSession, root: str, circuit: str | None = None, race_no: int | None = None) -> DataFrame:

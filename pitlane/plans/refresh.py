@@ -1,24 +1,21 @@
 """Written race reports that follow new deliveries.
 
-A refresh rebuilds only the races that new rows touch. Every run writes those races' rows into
-folders of its own, and a race counts as its latest run left it: rows that a race no longer
-has are gone without deleting a file, and a run that stops midway changes nothing, because its
-line in the table ``runs`` is written last.
+A refresh rebuilds only the races that new rows touch, in a run of its own (see
+``pitlane.plans.runs``).
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane import RACE_KEY
 from pitlane.plans.archive import ArchivePortion
 from pitlane.plans.jobs import report_tables
+from pitlane.plans.runs import current_report, finish_run, finished_runs, new_folder, write_table
 from pitlane.session import new_run_dir
 from pitlane.sources.archive import read_table
 
@@ -28,21 +25,6 @@ INPUTS = ("lap_rows", "session_results", "weather_readings")
 _CHANGES = "season string, circuit string, race_no bigint, table_name string, rows_before bigint, rows_after bigint, changed boolean"
 
 
-def _runs(spark: SparkSession, out: str) -> DataFrame | None:
-    """Finished runs: their number, folder and the time up to which they applied deliveries; None before the first."""
-    try:
-        return spark.read.schema("run bigint, folder string, until timestamp").parquet(f"{out}/runs")
-    except AnalysisException:
-        return None
-
-
-def current_report(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """One of the report tables under ``out``, with every race as its latest refresh left it."""
-    races = spark.read.parquet(f"{out}/races").join(_runs(spark, out), "folder")
-    latest = races.groupBy(*K).agg(F.max_by("folder", "run").alias("folder"))
-    return spark.read.parquet(f"{out}/{table}").join(latest, [*K, "folder"], "left_semi").drop("folder")
-
-
 def touched_races(inputs: list[DataFrame], since: datetime | None) -> DataFrame:
     """Races of which any file, in any input, has a row that came after ``since`` (all races without one)."""
     races = []
@@ -73,11 +55,11 @@ def refresh_race_reports_to(spark: SparkSession, root: str, out: str, until: dat
     whether any row differs. The first run writes all races. A repeated run finds no touched
     race and changes nothing.
     """
-    runs = _runs(spark, out)
-    last = runs.agg(F.max("run").alias("run"), F.max("until").alias("until")).first() if runs is not None else None
+    runs = finished_runs(spark, out)
+    last = runs.agg(F.max("until").alias("until")).first() if runs is not None else None
     archive = ArchivePortion(spark, root, until)
     inputs = [archive.raw(name) for name in INPUTS]
-    folder = f"run-{uuid.uuid4().hex[:12]}"
+    folder = new_folder()
     touched_races(inputs, last and last.until).write.parquet(f"{out}/races/folder={folder}")
     races = spark.read.parquet(f"{out}/races/folder={folder}")
     newest = reduce(DataFrame.union, [rows.agg(F.max("loaded_at").alias("at")) for rows in inputs]).agg(F.max("at")).first()[0]
@@ -87,15 +69,14 @@ def refresh_race_reports_to(spark: SparkSession, root: str, out: str, until: dat
     changes = []
     with ArchivePortion(spark, root, until, races, shared=True) as portion:
         for name, rows in report_tables(portion).items():
-            rows.write.parquet(f"{out}/{name}/folder={folder}")
+            write_table(rows, out, name, folder, portion.parts)
             after = _content(spark.read.schema(rows.schema).parquet(f"{out}/{name}/folder={folder}"))
             before = _content(current_report(spark, out, name).join(races, K, "left_semi")) if last else after.limit(0)
             both = races.join(before.toDF(*K, "rows_before", "was"), K, "left").join(after.toDF(*K, "rows_after", "is"), K, "left")
             counts = [F.coalesce(f"rows_{side}", F.lit(0)).cast("bigint").alias(f"rows_{side}") for side in ("before", "after")]
             changes.append(both.select(*K, F.lit(name).alias("table_name"), *counts, (~F.col("was").eqNullSafe(F.col("is"))).alias("changed")))
         reduce(DataFrame.union, changes).write.parquet(f"{out}/changes/folder={folder}")
-    line = [((last.run if last else 0) + 1, folder, newest)]
-    spark.createDataFrame(line, "run bigint, folder string, until timestamp").coalesce(1).write.mode("append").parquet(f"{out}/runs")
+    finish_run(spark, out, folder, newest)
     return spark.read.schema(_CHANGES).parquet(f"{out}/changes/folder={folder}")
 
 

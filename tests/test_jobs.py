@@ -6,9 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from pitlane import RACE_KEY
 from pitlane.plans import reports
 from pitlane.plans.archive import CanonicalArchive
 from pitlane.plans.jobs import race_report_to, standardize_archive_to
+from pitlane.plans.runs import current_report
 from tests.compare import assert_same_rows
 
 
@@ -36,6 +38,19 @@ def test_race_report_for_one_race(spark, small_root):
     assert set(rows) == {"pace_evolution", "biggest_movers", "lap_positions", "clean_laps", "ultimate_lap", "weather_series"}
 
 
+def test_race_report_files_hold_whole_races_and_other_races_stay(spark, small_root):
+    """Files follow the size of the tables, not the number of races; a second run for one
+    circuit replaces its races and no others."""
+    out = tempfile.mkdtemp(prefix="race-report-")
+    race_report_to(spark, small_root, out)
+    expected = reports.lap_positions(spark, small_root).toPandas()
+    written = spark.read.parquet(os.path.join(out, "lap_positions")).withColumn("file", F.input_file_name())
+    assert written.groupBy(*RACE_KEY).agg(F.countDistinct("file").alias("files")).filter("files > 1").isEmpty()
+    assert written.select("file").distinct().count() < len(expected[RACE_KEY].drop_duplicates())
+    race_report_to(spark, small_root, out, circuit=expected["circuit"][0])
+    assert_same_rows(current_report(spark, out, "lap_positions").select(*expected.columns).toPandas(), expected)
+
+
 def test_reports_from_written_canonical_tables(spark, small_root):
     """Reports over the tables written by the standardization job equal reports over
     the raw archive."""
