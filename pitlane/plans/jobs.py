@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,23 +62,30 @@ def standardize_archive_to(spark: SparkSession, root: str, out: str) -> DataFram
     omitted).
     """
     a = RaceArchive(spark, root)
+    # usable and quarantined rows come from the same parsed rows
+    laps = STD.judged_laps(STD.parsed_lap_rows(a.raw("lap_rows"), a.parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    results = STD.parsed_result_rows(a.raw("session_results"), a.parts).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {
-        "standardize_lap_rows": a.laps,
-        "standardize_session_results": a.results,
+        "standardize_lap_rows": STD.usable_laps(laps),
+        "standardize_session_results": STD.kept_results(results),
         "standardize_weather": a.weather,
         "standardize_standings": a.standings,
-        "lap_quarantine": STD.lap_quarantine(a.raw("lap_rows")),
-        "results_quarantine": STD.results_quarantine(a.raw("session_results")),
+        "lap_quarantine": STD.quarantined_laps(laps),
+        "results_quarantine": STD.quarantined_results(results),
     }
     manifest = None
-    for name, df in outputs.items():
-        path = os.path.join(out, name)
-        _write(df, path, ["season"])
-        counts = _written_counts(spark, path, ["season"])
-        if counts is None:
-            continue
-        part = counts.select(F.lit(name).alias("table_name"), "season", "rows")
-        manifest = part if manifest is None else manifest.unionByName(part)
+    try:
+        for name, df in outputs.items():
+            path = os.path.join(out, name)
+            _write(df, path, ["season"])
+            counts = _written_counts(spark, path, ["season"])
+            if counts is None:
+                continue
+            part = counts.select(F.lit(name).alias("table_name"), "season", "rows")
+            manifest = part if manifest is None else manifest.unionByName(part)
+    finally:
+        laps.unpersist()
+        results.unpersist()
     if manifest is None:
         return spark.createDataFrame([], "table_name string, season string, rows bigint")
     return manifest

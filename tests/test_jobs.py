@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pitlane import RACE_KEY
+from pitlane.operators import standardize as STD
 from pitlane.plans import reports
 from pitlane.plans.archive import CanonicalArchive
 from pitlane.plans.jobs import race_report_to, standardize_archive_to
@@ -26,6 +27,17 @@ def test_standardize_archive_rerun_is_identical(spark, small_root):
     assert n == reports.standardize_lap_rows(spark, small_root).count()
 
 
+def test_standardize_archive_parses_each_race_table_once(spark, small_root, monkeypatch):
+    parsed, current = [], STD.current_by_race
+    monkeypatch.setattr(STD, "current_by_race", lambda raw, *rest: parsed.append(raw) or current(raw, *rest))
+    out = tempfile.mkdtemp(prefix="std-archive-")
+    standardize_archive_to(spark, small_root, out)
+    assert len(parsed) == 2
+    written = spark.read.parquet(os.path.join(out, "lap_quarantine")).toPandas()
+    expected = reports.lap_quarantine(spark, small_root).toPandas()
+    assert_same_rows(written[expected.columns].astype({"season": str}), expected)
+
+
 def test_race_report_for_one_race(spark, small_root):
     race = reports.lap_positions(spark, small_root).select("circuit", "race_no").first()
     out = tempfile.mkdtemp(prefix="race-report-")
