@@ -53,6 +53,8 @@ def test_point_decimal_rejects_comma(spark):
 def test_clean_cell(spark):
     got = one_column(spark, ['  "Ada" ', '""', "\tx ", None], clean_cell)
     assert got == ["Ada", None, "x", None]
+    got = one_column(spark, ["7\u00a0", "\u3000b", 'a "b" c', " ", "é ", '" x"', "~\t"], clean_cell)
+    assert got == ["7", "b", "a b c", None, "é", "x", "~"]
 
 
 def test_title_case(spark):

@@ -52,3 +52,9 @@ def test_lap_rows_are_distributed_once(spark, small_root):
 def test_parts_grow_with_the_laps(spark):
     assert STD.race_parts(spark.range(10)) == 1
     assert STD.race_parts(spark.range(4 * STD.LAPS_PER_PART + 1)) == 5
+
+
+def test_copies_are_dropped_within_a_file(spark, small_root):
+    """A window of its own for each line would cost more than sorting and parsing the lines."""
+    plan = plan_text(reports.standardize_lap_rows(spark, small_root))
+    assert not re.search(r"windowspecdefinition\([^()]*source_file#\d+, src_row#\d+L?,", plan)
