@@ -6,7 +6,9 @@ import re
 import pytest
 
 from pitlane.operators import standardize as STD
+from pitlane.operators.summary import car_figures
 from pitlane.plans import ingest, reports
+from pitlane.plans.archive import RaceArchive
 
 REPORTS = {
     name: fn
@@ -58,3 +60,16 @@ def test_copies_are_dropped_within_a_file(spark, small_root):
     """A window of its own for each line would cost more than sorting and parsing the lines."""
     plan = plan_text(reports.standardize_lap_rows(spark, small_root))
     assert not re.search(r"windowspecdefinition\([^()]*source_file#\d+, src_row#\d+L?,", plan)
+
+
+def lap_scans(df) -> int:
+    return len(re.findall(r"FileScan parquet [^\n]*\blap_number#", plan_text(df)))
+
+
+@pytest.mark.parametrize("name", ["race_commentary", "driver_race_summary"])
+def test_car_reports_start_from_one_row_per_car(spark, small_root, name):
+    """What is told of a car comes from one pass over its laps, not from one for each report."""
+    assert lap_scans(REPORTS[name](spark, small_root)) == 0
+    figures = car_figures(RaceArchive(spark, small_root).running)
+    assert lap_scans(figures) == 1
+    assert "SinglePartition" not in plan_text(figures) and "Python" not in plan_text(figures)

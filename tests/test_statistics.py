@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 
 from pitlane.plans import reports
+from pitlane.plans.archive import RaceArchive
+from tests.compare import assert_same_rows
 
 
 def trim_by_hand(times: list[float], z: float = 3.0):
@@ -26,7 +28,6 @@ def trim_by_hand(times: list[float], z: float = 3.0):
 
 def test_outlier_trim_matches_loop(spark, archive_root):
     from pitlane.operators.laps import racing_laps
-    from pitlane.plans.archive import RaceArchive
 
     start = racing_laps(RaceArchive(spark, archive_root).positions).toPandas()
     got = reports.iterative_lap_outlier_trim(spark, archive_root).toPandas()
@@ -70,6 +71,15 @@ def test_distinct_drivers_exact(spark, archive_root):
         assert got.loc[circuit, "races"] == len(g[["season", "race_no"]].drop_duplicates())
 
 
+def test_figures_by_car_equal_the_separate_reports(spark, odd_root):
+    archive = RaceArchive(spark, odd_root)
+    by_car = archive.by_car()
+    assert_same_rows(by_car.story.toPandas(), archive.story.toPandas())
+    assert_same_rows(by_car.consistency.toPandas(), archive.consistency.toPandas())
+    assert_same_rows(by_car.ultimate.toPandas(), archive.ultimate.toPandas())
+    assert_same_rows(by_car.execution.toPandas(), archive.execution.toPandas())
+
+
 def test_commentary_rows(spark, archive_root):
     c = reports.race_commentary(spark, archive_root).toPandas()
     assert set(c["topic"]) <= {"pace", "movers", "story", "consistency", "sector"}
