@@ -66,6 +66,11 @@ def lap_scans(df) -> int:
     return len(re.findall(r"FileScan parquet [^\n]*\blap_number#", plan_text(df)))
 
 
+def test_sector_times_come_with_the_running_order(spark, small_root):
+    """The laps are neither read nor distributed again to find their sector times."""
+    assert lap_scans(reports.sector_consistency(spark, small_root)) == 1
+
+
 @pytest.mark.parametrize("name", ["race_commentary", "driver_race_summary"])
 def test_car_reports_start_from_one_row_per_car(spark, small_root, name):
     """What is told of a car comes from one pass over its laps, not from one for each report."""
