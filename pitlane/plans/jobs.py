@@ -156,7 +156,7 @@ def race_report_from_files_to(
     ingest.load_files_to(files, f"{out}/canonical")
     TF.ingest_status_report(files).write.mode("overwrite").parquet(f"{out}/status")
     race_report_to(spark, CanonicalArchive(spark, f"{out}/canonical"), f"{out}/reports", circuit, race_no)
-    a = CanonicalArchive(spark, f"{out}/canonical", circuit, race_no)
+    a = CanonicalArchive(spark, f"{out}/canonical", circuit, race_no).by_car()
     car = [*K, "number"]
     best = a.best_sectors.select(*car, (F.col("best_s1") + F.col("best_s2") + F.col("best_s3")).alias("theoretical_best"))
     return (
